@@ -180,3 +180,135 @@ __all__ = ["clean_weekly_feed", "clean_quality_feed", "validate_weekly_rows",
            "feed_column_profile", "file_arrival_order", "first_valid_line_per_key",
            "duplicate_submissions", "stored_key_collisions", "facility_id_variants",
            "approx_distinct_hospitals_per_week"]
+
+
+# --------------------------------------------------------------------------
+# The same rules in DuckDB SQL over tables registered under their own names.
+# They restate the contracts independently of the Spark plans above and are
+# used by the tests to cross-check them.
+
+_MISSING_SQL = ", ".join(f"'{t}'" for t in (
+    "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "#N/A", "#NA", "<NA>"))
+_NUMBER_RE = r"\s*[+-]?[0-9]+(\.[0-9]+)?\s*"
+
+
+def _missing_sql(c: str) -> str:
+    return (f"CASE WHEN {c} = '' OR {c} IN ({_MISSING_SQL}) OR (regexp_full_match({c}, '{_NUMBER_RE}') "
+            f"AND TRY_CAST(trim({c}) AS DECIMAL(38,10)) = -999999) THEN NULL ELSE {c} END")
+
+
+def _number_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '{_NUMBER_RE}') THEN TRY_CAST(trim({c}) AS DECIMAL(18,6)) END"
+
+
+def _date_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({c}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({c}, '%Y/%m/%d') AS DATE) "
+            f"WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END")
+
+
+def _point_piece_sql(c: str, i: int) -> str:
+    piece = f"string_split(regexp_replace(substr({c}, 7), '^[()]+|[()]+$', '', 'g'), ' ')[{i}]"
+    return _number_sql(piece)
+
+
+_POINT_OK = "({lon} IS NOT NULL AND {lat} IS NOT NULL)"
+
+# Weekly feed lines after the missing-value rule (``c``), typed (``lines``),
+# with the first broken row rule in ``row_reason``.
+WEEKLY_LINES_SQL = (
+    "WITH c AS (SELECT feed_file, line_no, received_at, "
+    + ", ".join(f"{_missing_sql(col)} AS {col}" for col in WEEKLY_FEED_COLUMNS)
+    + " FROM capacity_feed), t AS (SELECT *, "
+    + f"{_date_sql('collection_week')} AS week, "
+    + f"{_point_piece_sql('geocoded_hospital_address', 1)} AS lon0, "
+    + f"{_point_piece_sql('geocoded_hospital_address', 2)} AS lat0, "
+    + ", ".join(f"{_number_sql(m)} AS v_{i}" for i, m in enumerate(MEASURES))
+    + " FROM c), lines AS (SELECT *, "
+    + "CASE WHEN lon0 IS NOT NULL AND lat0 IS NOT NULL THEN lon0 END AS lon, "
+    + "CASE WHEN lon0 IS NOT NULL AND lat0 IS NOT NULL THEN lat0 END AS lat, "
+    + "CASE WHEN hospital_pk IS NULL OR collection_week IS NULL THEN 'null_key' "
+    + "WHEN week IS NULL THEN 'bad_date' "
+    + "WHEN length(rtrim(state)) > 2 THEN 'state_too_long' "
+    + "WHEN geocoded_hospital_address IS NOT NULL AND (lon0 IS NULL OR lat0 IS NULL) THEN 'bad_point' "
+    + "WHEN " + " OR ".join(f"({m} IS NOT NULL AND v_{i} IS NULL)" for i, m in enumerate(MEASURES))
+    + " THEN 'bad_number' "
+    + "WHEN " + " OR ".join(f"v_{i} < 0" for i in range(len(MEASURES)))
+    + " THEN 'negative_measure' END AS row_reason FROM t)"
+)
+
+VALIDATE_WEEKLY_ROWS_SQL = (
+    WEEKLY_LINES_SQL + " SELECT feed_file, line_no, row_reason AS reject_reason FROM lines")
+
+CLEAN_WEEKLY_FEED_SQL = (
+    WEEKLY_LINES_SQL + " SELECT feed_file, line_no, hospital_pk, week AS collection_week, state, "
+    "hospital_name, address, city, zip, fips_code, lon AS longitude, lat AS latitude, "
+    + ", ".join(f"v_{i} AS {m}" for i, m in enumerate(MEASURES)) + " FROM lines")
+
+# Quality feed lines after the missing-value rules, typed, with row_reason
+# (``today`` is the current date).
+QUALITY_LINES_SQL = (
+    "WITH c0 AS (SELECT feed_file, line_no, received_at, "
+    + f"{_missing_sql('snapshot_date')} AS snapshot_date, "
+    + ", ".join(f"{_missing_sql(col)} AS {col}" for col in (
+        "facility_id", "facility_name", "address", "city", "state", "zip_code", "hospital_type",
+        "hospital_ownership", "emergency_services", "hospital_overall_rating"))
+    + " FROM quality_feed), c AS (SELECT * REPLACE (CASE WHEN hospital_overall_rating = "
+    "'Not Available' THEN NULL ELSE hospital_overall_rating END AS hospital_overall_rating) FROM c0), "
+    "lines AS (SELECT *, facility_id AS hospital_pk, "
+    + f"{_date_sql('snapshot_date')} AS update_time, "
+    + f"{_number_sql('hospital_overall_rating')} AS rating, "
+    "CASE WHEN lower(trim(emergency_services)) IN ('true','t','yes','y','1') THEN true "
+    "WHEN lower(trim(emergency_services)) IN ('false','f','no','n','0') THEN false END AS flag FROM c), "
+    "qlines AS (SELECT *, CASE WHEN facility_id IS NULL OR snapshot_date IS NULL THEN 'null_key' "
+    "WHEN update_time IS NULL THEN 'bad_date' "
+    "WHEN length(rtrim(state)) > 2 THEN 'state_too_long' "
+    "WHEN hospital_overall_rating IS NOT NULL AND rating IS NULL THEN 'bad_number' "
+    "WHEN emergency_services IS NOT NULL AND flag IS NULL THEN 'bad_boolean' "
+    "WHEN rating <= 0 THEN 'nonpositive_rating' "
+    "WHEN update_time > current_date THEN 'future_date' END AS row_reason FROM lines)"
+)
+
+VALIDATE_QUALITY_ROWS_SQL = (
+    QUALITY_LINES_SQL + " SELECT feed_file, line_no, row_reason AS reject_reason FROM qlines")
+
+PARSE_FEED_DATES_SQL = (
+    "WITH d AS (SELECT collection_week AS date_text FROM capacity_feed UNION "
+    "SELECT snapshot_date FROM quality_feed) SELECT date_text, "
+    + _date_sql("date_text") + " AS parsed FROM d WHERE date_text IS NOT NULL")
+
+FILE_ARRIVAL_ORDER_SQL = (
+    "WITH f AS (SELECT feed_file, min(received_at) AS received_at, count(*) AS lines "
+    "FROM capacity_feed GROUP BY feed_file) SELECT feed_file, received_at, lines, "
+    "CAST(row_number() OVER (ORDER BY received_at, feed_file) AS INTEGER) AS arrival_rank, "
+    "EXISTS (SELECT 1 FROM f g WHERE g.feed_file > f.feed_file AND g.received_at < f.received_at) "
+    "AS out_of_order FROM f")
+
+STORED_KEY_COLLISIONS_SQL = (
+    WEEKLY_LINES_SQL + " SELECT feed_file, line_no, hospital_pk, week AS collection_week FROM lines "
+    "WHERE row_reason IS NULL AND EXISTS (SELECT 1 FROM hospital_weekly w WHERE "
+    "w.hospital_pk = lines.hospital_pk AND w.collection_week = lines.week)")
+
+FIRST_VALID_LINE_PER_KEY_SQL = (
+    WEEKLY_LINES_SQL + ", v AS (SELECT hospital_pk, week, feed_file, line_no, "
+    "row_number() OVER (PARTITION BY hospital_pk, week ORDER BY received_at, feed_file, line_no) AS rn, "
+    "count(*) OVER (PARTITION BY hospital_pk, week) AS n FROM lines WHERE row_reason IS NULL) "
+    "SELECT hospital_pk, week AS collection_week, feed_file, line_no, n AS valid_lines FROM v WHERE rn = 1")
+
+DUPLICATE_SUBMISSIONS_SQL = (
+    WEEKLY_LINES_SQL + " SELECT hospital_pk, week AS collection_week, count(*) AS lines, "
+    "count(DISTINCT feed_file) AS files, count(DISTINCT ("
+    + ", ".join(f"v_{i}" for i in range(len(MEASURES)))
+    + ")) AS versions FROM lines WHERE row_reason IS NULL GROUP BY hospital_pk, week "
+    "HAVING count(*) >= 2")
+
+FACILITY_ID_VARIANTS_SQL = (
+    "SELECT facility_id, i.hospital_pk AS matched_pk, count(*) AS lines FROM quality_feed q "
+    "JOIN hospital_info i ON i.hospital_pk = CASE WHEN length(facility_id) < 6 "
+    "THEN lpad(facility_id, 6, '0') ELSE facility_id END "
+    "WHERE facility_id IS NOT NULL AND i.hospital_pk <> facility_id "
+    "AND NOT EXISTS (SELECT 1 FROM hospital_info j WHERE j.hospital_pk = q.facility_id) "
+    "GROUP BY facility_id, i.hospital_pk")

@@ -205,3 +205,67 @@ def approx_covid_quantiles_by_state(weekly: DataFrame, info: DataFrame,
     out = rows.groupBy("state").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("state", "n", *[F.col("q")[i].cast("decimal(18,6)").alias(name)
                                       for i, name in enumerate(["p50", "p90", "p99"])])
+
+
+# --------------------------------------------------------------------------
+# DuckDB restatements used by the tests to cross-check the plans above.
+COVID_BY_STATE_WEEK_SQL = (
+    "SELECT state, collection_week, sum(inpatient_beds_used_covid_7_day_avg) AS total_covid, "
+    "count(*) AS hospitals FROM hospital_weekly JOIN hospital_info USING (hospital_pk) "
+    "GROUP BY state, collection_week")
+
+WEEKLY_MEASURE_TOTALS_SQL = (
+    "SELECT collection_week, count(*) AS row_count, "
+    + ", ".join(f"sum({m}) AS {m}" for m in MEASURES)
+    + " FROM hospital_weekly GROUP BY collection_week")
+
+_PAIRS_SQL = (
+    "pairs AS (SELECT collection_week, lag(collection_week) OVER (ORDER BY collection_week) "
+    "AS previous_week FROM (SELECT DISTINCT collection_week FROM hospital_weekly))")
+
+HOSPITAL_WEEK_OVER_WEEK_SQL = (
+    f"WITH {_PAIRS_SQL}, v AS (SELECT hospital_pk, collection_week, max(inpatient_beds_used_covid_7_day_avg) AS v "
+    "FROM hospital_weekly WHERE inpatient_beds_used_covid_7_day_avg IS NOT NULL GROUP BY 1, 2) "
+    "SELECT a.hospital_pk, a.collection_week, p.previous_week, a.v AS covid_ct, b.v AS covid_lw, "
+    "a.v - b.v AS change FROM v a JOIN pairs p USING (collection_week) "
+    "JOIN v b ON b.hospital_pk = a.hospital_pk AND b.collection_week = p.previous_week")
+
+STATE_INCREASES_EVERY_WEEK_SQL = (
+    f"WITH {_PAIRS_SQL}, t AS (SELECT state, collection_week, sum(inpatient_beds_used_covid_7_day_avg) AS total "
+    "FROM hospital_weekly JOIN hospital_info USING (hospital_pk) GROUP BY 1, 2) "
+    "SELECT a.collection_week, a.state, a.total AS covid_cases_ct, b.total AS covid_cases_lw, "
+    "a.total - b.total AS diff FROM t a JOIN pairs p USING (collection_week) "
+    "JOIN t b ON b.state IS NOT DISTINCT FROM a.state AND b.collection_week = p.previous_week "
+    "WHERE a.total > b.total")
+
+HOSPITAL_CHANGES_EVERY_WEEK_SQL = (
+    f"WITH {_PAIRS_SQL}, s AS (SELECT hospital_pk, collection_week, "
+    "sum(inpatient_beds_used_covid_7_day_avg) AS v FROM hospital_weekly "
+    "WHERE hospital_pk IN (SELECT hospital_pk FROM hospital_info) GROUP BY 1, 2), "
+    "d AS (SELECT a.collection_week, a.hospital_pk, abs(a.v - b.v) AS diff FROM s a "
+    "JOIN pairs p USING (collection_week) JOIN s b ON b.hospital_pk = a.hospital_pk "
+    "AND b.collection_week = p.previous_week WHERE a.v IS NOT NULL AND b.v IS NOT NULL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY collection_week ORDER BY diff DESC, hospital_pk) "
+    "AS change_rank FROM d) SELECT collection_week, CAST(change_rank AS INTEGER) AS change_rank, "
+    "hospital_pk, hospital_name, address, diff FROM r JOIN hospital_info USING (hospital_pk) "
+    "WHERE change_rank <= 10")
+
+HOSPITAL_REPORTING_GAPS_SQL = (
+    "WITH s AS (SELECT hospital_pk, min(collection_week) AS a, max(collection_week) AS b "
+    "FROM hospital_weekly GROUP BY 1), e AS (SELECT hospital_pk, CAST(unnest(generate_series(a, b, "
+    "INTERVAL 7 DAY)) AS DATE) AS missing_week FROM s) SELECT * FROM e WHERE NOT EXISTS "
+    "(SELECT 1 FROM hospital_weekly w WHERE w.hospital_pk = e.hospital_pk "
+    "AND w.collection_week = e.missing_week)")
+
+RATING_CHANGES_SQL = (
+    "WITH s AS (SELECT DISTINCT hospital_pk, update_time, overall_quality_rating FROM hospital_quality), "
+    "p AS (SELECT hospital_pk, lag(update_time) OVER w AS from_time, update_time AS to_time, "
+    "lag(overall_quality_rating) OVER w AS from_rating, overall_quality_rating AS to_rating FROM s "
+    "WINDOW w AS (PARTITION BY hospital_pk ORDER BY update_time)) SELECT * FROM p "
+    "WHERE from_rating IS NOT NULL AND to_rating IS NOT NULL AND from_rating <> to_rating")
+
+QUALITY_SNAPSHOT_SUMMARY_SQL = (
+    "SELECT update_time, count(*) AS hospitals, count(overall_quality_rating) AS rated, "
+    + ", ".join(f"count(*) FILTER (WHERE overall_quality_rating = {i}) AS r{i}" for i in range(1, 6))
+    + ", count(*) FILTER (WHERE overall_quality_rating NOT IN (1, 2, 3, 4, 5)) AS other_rating, "
+    "CAST(avg(overall_quality_rating) AS DOUBLE) AS mean_rating FROM hospital_quality GROUP BY update_time")

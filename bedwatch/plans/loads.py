@@ -18,6 +18,7 @@ from bedwatch.operators.dimension import dimension_rows, upsert_dimension
 from bedwatch.operators.outcomes import (
     assign_outcomes, file_arrival, file_of, with_load_order)
 from bedwatch.operators.rows import prepare_quality_lines, prepare_weekly_lines
+from bedwatch.plans.feeds import QUALITY_LINES_SQL, WEEKLY_LINES_SQL
 
 WEEKLY_KEYS = ("hospital_pk", "collection_week")
 QUALITY_KEYS = ("hospital_pk", "update_time")
@@ -109,3 +110,55 @@ def load_counts(outcomes: DataFrame, info: DataFrame) -> DataFrame:
 def outcome_columns(outcomes: DataFrame, week_col: str) -> DataFrame:
     """The per-line outcome columns every load query returns."""
     return outcomes.select("feed_file", "line_no", "hospital_pk", week_col, "reject_reason")
+
+
+# --------------------------------------------------------------------------
+# DuckDB restatements used by the tests: the sequential semantics written as
+# "first valid line per key in load order".
+
+
+WEEKLY_OUTCOMES_SQL = (
+    WEEKLY_LINES_SQL + ", v AS (SELECT feed_file, line_no, "
+    "row_number() OVER (PARTITION BY hospital_pk, week ORDER BY received_at, feed_file, line_no) AS rn, "
+    "first_value(feed_file) OVER (PARTITION BY hospital_pk, week ORDER BY received_at, feed_file, line_no) "
+    "AS first_file, EXISTS (SELECT 1 FROM hospital_weekly w WHERE w.hospital_pk = lines.hospital_pk "
+    "AND w.collection_week = lines.week) AS stored FROM lines WHERE row_reason IS NULL), "
+    "o AS (SELECT lines.*, CASE WHEN row_reason IS NOT NULL THEN row_reason "
+    "WHEN v.stored THEN 'duplicate_existing' WHEN v.rn = 1 THEN NULL "
+    "WHEN v.first_file = lines.feed_file THEN 'duplicate_in_batch' ELSE 'duplicate_existing' END "
+    "AS reject_reason FROM lines LEFT JOIN v USING (feed_file, line_no))")
+
+LOAD_ALL_WEEKLY_FILES_SQL = (
+    WEEKLY_OUTCOMES_SQL + " SELECT feed_file, line_no, hospital_pk, week AS collection_week, "
+    "reject_reason FROM o")
+
+WEEKLY_LOAD_COUNTS_SQL = (
+    WEEKLY_OUTCOMES_SQL + ", firsts AS (SELECT hospital_pk, arg_min(feed_file, (received_at, feed_file, "
+    "line_no)) AS f FROM o WHERE reject_reason IS NULL AND hospital_pk NOT IN "
+    "(SELECT hospital_pk FROM hospital_info) GROUP BY hospital_pk) "
+    "SELECT feed_file, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted, "
+    "count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected, "
+    "(SELECT count(*) FROM firsts WHERE firsts.f = o.feed_file) AS new_hospitals FROM o GROUP BY feed_file")
+
+QUALITY_OUTCOMES_SQL = (
+    QUALITY_LINES_SQL + ", v AS (SELECT feed_file, line_no, "
+    "row_number() OVER (PARTITION BY hospital_pk, update_time ORDER BY received_at, feed_file, line_no) AS rn, "
+    "first_value(feed_file) OVER (PARTITION BY hospital_pk, update_time ORDER BY received_at, feed_file, "
+    "line_no) AS first_file, EXISTS (SELECT 1 FROM hospital_quality q WHERE q.hospital_pk = "
+    "qlines.hospital_pk AND q.update_time = qlines.update_time) AS stored FROM qlines "
+    "WHERE row_reason IS NULL), "
+    "o AS (SELECT qlines.*, CASE WHEN row_reason IS NOT NULL THEN row_reason "
+    "WHEN v.stored THEN 'duplicate_existing' WHEN v.rn = 1 THEN NULL "
+    "WHEN v.first_file = qlines.feed_file THEN 'duplicate_in_batch' ELSE 'duplicate_existing' END "
+    "AS reject_reason FROM qlines LEFT JOIN v USING (feed_file, line_no))")
+
+LOAD_ALL_QUALITY_FILES_SQL = (
+    QUALITY_OUTCOMES_SQL + " SELECT feed_file, line_no, hospital_pk, update_time, reject_reason FROM o")
+
+QUALITY_LOAD_COUNTS_SQL = (
+    QUALITY_OUTCOMES_SQL + ", firsts AS (SELECT hospital_pk, arg_min(feed_file, (received_at, feed_file, "
+    "line_no)) AS f FROM o WHERE reject_reason IS NULL AND hospital_pk NOT IN "
+    "(SELECT hospital_pk FROM hospital_info) GROUP BY hospital_pk) "
+    "SELECT feed_file, count(*) FILTER (WHERE reject_reason IS NULL) AS accepted, "
+    "count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected, "
+    "(SELECT count(*) FROM firsts WHERE firsts.f = o.feed_file) AS new_hospitals FROM o GROUP BY feed_file")
