@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
 from bedwatch.operators.outcomes import (
     assign_outcomes, file_arrival, file_of, with_load_order)
@@ -36,10 +37,12 @@ from bedwatch.plans.loads import QUALITY_KEYS, WEEKLY_KEYS
 from bedwatch.operators.rows import (
     prepare_quality_lines, prepare_weekly_lines, text_name)
 from bedwatch.schemas import (
-    INFO_ATTRIBUTES, INFO_COLUMNS, INFO_LOCATION, MEASURES, QUALITY_CSV_HEADERS,
+    INFO_ATTRIBUTES, INFO_COLUMNS, INFO_LOCATION, INFO_SCHEMA, MEASURES, QUALITY_CSV_HEADERS,
     QUALITY_FEED_COLUMNS, QUALITY_SCHEMA, WEEKLY_FEED_COLUMNS, WEEKLY_SCHEMA)
 from bedwatch.sources.tables import Warehouse
 
+TABLE_SCHEMAS = {"hospital_info": INFO_SCHEMA, "hospital_weekly": WEEKLY_SCHEMA,
+                 "hospital_quality": QUALITY_SCHEMA}
 BASE = "base"
 LOAD = "load_file"
 MANIFEST_SCHEMA = ("load_file string, feed string, received_at timestamp, accepted bigint, "
@@ -78,10 +81,18 @@ class HospitalStore:
         """Names of committed loads (one per file: a bounded, small list)."""
         return [r[LOAD] for r in self.manifest().select(LOAD).collect()]
 
+    def _read(self, table: str) -> DataFrame:
+        schema = TABLE_SCHEMAS.get(table)
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        schema = T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
+        if not _exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     def _committed(self, table: str, loads: list[str] | None = None) -> DataFrame:
         loads = self.committed_loads() if loads is None else loads
-        df = self.spark.read.parquet(self.path(table))
-        return df.where(F.col(LOAD).isin(loads))
+        return self._read(table).where(F.col(LOAD).isin(loads))
 
     def load_ranks(self) -> DataFrame:
         """Committed loads in load order: the base first, then by arrival."""
