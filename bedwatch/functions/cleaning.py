@@ -14,11 +14,11 @@ from bedwatch.schemas import DEC
 # Texts that mean "no value" in the feeds, compared exactly (no trimming).
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null",
                   "None", "#N/A", "#NA", "<NA>")
-# The numeric sentinel the source uses for "not reported".
-MISSING_NUMBER = -999999
-
 # A decimal number: optional sign, digits, optional fraction, spaces around.
 NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+# A number equal to the sentinel: -999999 with any leading zeros and any
+# all-zero fraction (-999999.0, -0999999.00), spaces around.
+SENTINEL_PATTERN = r"^\s*-0*999999(\.0+)?\s*$"
 # The three accepted date layouts, matched on the whole text.
 DATE_LAYOUTS = (
     (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
@@ -48,16 +48,16 @@ def parse_decimal(c: Column | str, dtype=DEC) -> Column:
     """Text to decimal(18,6), rounding half up; null when not a number or
     when it has more integer digits than the type holds."""
     c = _col(c)
-    return F.when(is_number_text(c), strip_spaces(c).try_cast(dtype))
+    # The cast itself ignores surrounding white space.
+    return F.when(is_number_text(c), c.try_cast(dtype))
 
 
 def null_missing(c: Column | str) -> Column:
     """The missing-value rule: null, empty, a missing token, or a number equal
     to -999999 (so -999999.0 too) become null; other text is kept as is."""
     c = _col(c)
-    sentinel = is_number_text(c) & (strip_spaces(c).try_cast("decimal(38,10)")
-                                    == F.lit(MISSING_NUMBER))
-    return F.when(~((c == "") | c.isin(*MISSING_TOKENS) | sentinel), c)
+    missing = (c == "") | c.isin(*MISSING_TOKENS) | c.rlike(SENTINEL_PATTERN)
+    return F.when(~missing, c)
 
 
 def parse_feed_date(c: Column | str) -> Column:

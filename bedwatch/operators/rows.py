@@ -47,38 +47,38 @@ def prepare_weekly_lines(feed: DataFrame) -> DataFrame:
     ``longitude`` and ``latitude``; each measure as decimal(18,6) with its text
     in ``<measure>_text``; and ``row_reason``.
     """
-    # Two projections: the first cleans text once, the second parses it.
+    # Three projections: clean the text once, parse each value once, then
+    # check the rules on the parsed columns. Keeping them apart keeps every
+    # parse out of the rule expressions and the generated code small.
     cleaned = feed.select(*LINE_COLUMNS,
                           *[null_missing(F.col(c)).alias(c) for c in WEEKLY_FEED_COLUMNS])
-    text = {c: F.col(c) for c in WEEKLY_FEED_COLUMNS}
-    week = parse_feed_date(text["collection_week"])
-    lon, lat = point_parts(text["geocoded_hospital_address"])
-    values = {m: parse_decimal(text[m]) for m in MEASURES}
-    bad_number = F.lit(False)
-    negative = F.lit(False)
-    for m in MEASURES:
-        bad_number = bad_number | (text[m].isNotNull() & values[m].isNull())
-        negative = negative | F.coalesce(values[m] < 0, F.lit(False))
-    reason = first_broken_rule([
-        ("null_key", text["hospital_pk"].isNull() | text["collection_week"].isNull()),
-        ("bad_date", week.isNull()),
-        ("state_too_long", F.coalesce(_state_too_long(text["state"]), F.lit(False))),
-        ("bad_point", text["geocoded_hospital_address"].isNotNull() & lon.isNull()),
-        ("bad_number", bad_number),
-        ("negative_measure", negative),
-    ])
-    return cleaned.select(
+    lon, lat = point_parts(F.col("geocoded_hospital_address"))
+    typed = cleaned.select(
         *LINE_COLUMNS,
         "hospital_pk",
-        week.alias("collection_week"),
+        parse_feed_date(F.col("collection_week")).alias("collection_week"),
         F.col("collection_week").alias(text_name("collection_week")),
         "state", "hospital_name", "address", "city", "zip", "fips_code",
         "geocoded_hospital_address",
         lon.alias("longitude"), lat.alias("latitude"),
-        *[values[m].alias(m) for m in MEASURES],
+        *[parse_decimal(F.col(m)).alias(m) for m in MEASURES],
         *[F.col(m).alias(text_name(m)) for m in MEASURES],
-        reason.alias("row_reason"),
     )
+    bad_number = F.lit(False)
+    negative = F.lit(False)
+    for m in MEASURES:
+        bad_number = bad_number | (F.col(text_name(m)).isNotNull() & F.col(m).isNull())
+        negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))
+    reason = first_broken_rule([
+        ("null_key", F.col("hospital_pk").isNull()
+         | F.col(text_name("collection_week")).isNull()),
+        ("bad_date", F.col("collection_week").isNull()),
+        ("state_too_long", F.coalesce(_state_too_long(F.col("state")), F.lit(False))),
+        ("bad_point", F.col("geocoded_hospital_address").isNotNull() & F.col("longitude").isNull()),
+        ("bad_number", bad_number),
+        ("negative_measure", negative),
+    ])
+    return typed.withColumn("row_reason", reason)
 
 
 def prepare_quality_lines(feed: DataFrame, today: Column | None = None) -> DataFrame:

@@ -90,18 +90,20 @@ def load_counts(outcomes: DataFrame, info: DataFrame) -> DataFrame:
     """Per file: accepted lines, rejected lines and new hospitals.
 
     A hospital is new in the file holding its first accepted line in load
-    order, when it was not in ``info`` before the first file.
+    order, when it was not in ``info`` before the first file. One pass over
+    the outcomes: lines are first reduced to (file, hospital) pairs, from
+    which both the per-file counts and each hospital's first file follow.
     """
-    per_file = outcomes.groupBy("feed_file").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
-    firsts = (accepted(outcomes).groupBy("hospital_pk")
-              .agg(F.min("load_ord").alias("o"))
+    is_acc = F.col("reject_reason").isNull()
+    pairs = outcomes.groupBy("file_rank", "feed_file", "hospital_pk").agg(
+        F.count_if(is_acc).alias("accepted"), F.count_if(~is_acc).alias("rejected"))
+    per_file = pairs.groupBy("file_rank", "feed_file").agg(
+        F.sum("accepted").cast("bigint").alias("accepted"),
+        F.sum("rejected").cast("bigint").alias("rejected"))
+    firsts = (pairs.where(F.col("accepted") > 0).groupBy("hospital_pk")
+              .agg(F.min("file_rank").alias("file_rank"))
               .join(info.select("hospital_pk"), "hospital_pk", "left_anti")
-              .groupBy(file_of(F.col("o")).alias("file_rank"))
-              .agg(F.count(F.lit(1)).alias("new_hospitals")))
-    per_file = per_file.join(
-        outcomes.select("feed_file", "file_rank").distinct(), "feed_file")
+              .groupBy("file_rank").agg(F.count(F.lit(1)).alias("new_hospitals")))
     return (per_file.join(firsts, "file_rank", "left")
             .select("feed_file", "accepted", "rejected",
                     F.coalesce("new_hospitals", F.lit(0)).cast("bigint").alias("new_hospitals")))

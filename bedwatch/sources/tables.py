@@ -37,9 +37,23 @@ class Warehouse:
         return cls(*(read_table(spark, folder, t) for t in STORED_TABLES))
 
 
+def spread_lines(spark: SparkSession, feed: DataFrame) -> DataFrame:
+    """Spread feed lines over all cores when the scan yields fewer splits.
+
+    Cleaning a line is CPU work (patterns, casts), so a feed stored as a few
+    large row groups would run on a few tasks. A hash repartition on the
+    line's identity is deterministic across retries; when the scan already
+    has enough splits, as with a large feed, nothing is added to the plan.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= cores:
+        return feed
+    return feed.repartition(cores, "feed_file", "line_no")
+
+
 def capacity_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "capacity_feed")
+    return spread_lines(spark, read_table(spark, folder, "capacity_feed"))
 
 
 def quality_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "quality_feed")
+    return spread_lines(spark, read_table(spark, folder, "quality_feed"))
