@@ -61,11 +61,17 @@ def file_of(load_ord: Column) -> Column:
 def first_valid_per_key(lines: DataFrame, keys: Sequence[str],
                         reason_col: str = "row_reason") -> DataFrame:
     """One row per key among lines that pass the row rules: ``first_ord`` (load
-    order of its first line) and ``valid_lines``."""
-    return (lines.where(F.col(reason_col).isNull())
-            .groupBy(*keys)
-            .agg(F.min("load_ord").alias("first_ord"),
-                 F.count(F.lit(1)).alias("valid_lines")))
+    order of its first line) and ``valid_lines``.
+
+    Validity is folded into the aggregate instead of a filter before it: a
+    filter on the rule result would be pushed below the cleaning projections
+    and repeat their work inside the predicate.
+    """
+    valid = F.col(reason_col).isNull()
+    return (lines.groupBy(*keys)
+            .agg(F.min(F.when(valid, F.col("load_ord"))).alias("first_ord"),
+                 F.count_if(valid).alias("valid_lines"))
+            .where(F.col("valid_lines") > 0))
 
 
 def stored_key_set(stored: DataFrame, keys: Sequence[str]) -> DataFrame:

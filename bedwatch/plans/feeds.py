@@ -136,11 +136,14 @@ def duplicate_submissions(feed: DataFrame) -> DataFrame:
     hashing; every step is a partial aggregate, so repeated lines and the hot
     key collapse map-side.
     """
-    valid = _valid_weekly_lines(feed)
-    per_version = valid.groupBy(*WEEKLY_KEYS, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
+    lines = prepare_weekly_lines(feed)
+    valid = F.col("row_reason").isNull()
+    per_version = (lines.groupBy(*WEEKLY_KEYS, *MEASURES).agg(F.count_if(valid).alias("n"))
+                   .where(F.col("n") > 0))
     versions = per_version.groupBy(*WEEKLY_KEYS).agg(
         F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("versions"))
-    files = valid.groupBy(*WEEKLY_KEYS).agg(F.count_distinct("feed_file").alias("files"))
+    files = lines.groupBy(*WEEKLY_KEYS).agg(
+        F.count_distinct(F.when(valid, F.col("feed_file"))).alias("files"))
     return (versions.where(F.col("lines") >= 2).join(files, WEEKLY_KEYS, "inner")
             .select(*WEEKLY_KEYS, "lines", "files", "versions"))
 
@@ -171,8 +174,12 @@ def facility_id_variants(quality_feed: DataFrame, info: DataFrame) -> DataFrame:
 def approx_distinct_hospitals_per_week(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct hospitals with valid lines per week;
     sketches merge map-side, so repeated lines and hot keys cost nothing."""
-    return (_valid_weekly_lines(feed).groupBy("collection_week")
-            .agg(F.approx_count_distinct("hospital_pk", rsd).alias("hospitals_estimate")))
+    lines = prepare_weekly_lines(feed)
+    valid_pk = F.when(F.col("row_reason").isNull(), F.col("hospital_pk"))
+    return (lines.groupBy("collection_week")
+            .agg(F.approx_count_distinct(valid_pk, rsd).alias("hospitals_estimate"),
+                 F.count(valid_pk).alias("_n"))
+            .where(F.col("_n") > 0).drop("_n"))
 
 
 __all__ = ["clean_weekly_feed", "clean_quality_feed", "validate_weekly_rows",
