@@ -134,7 +134,12 @@ class HospitalStore:
 
     # ---------------------------------------------------------------- writes
     def _write(self, df: DataFrame, table: str, partition: str = LOAD,
-               sort: list[str] | None = None) -> None:
+               sort: list[str] | None = None, per_load: bool = False) -> None:
+        """Replace the partitions of the loads in ``df``. ``per_load`` sends
+        each load to one task first, for tables with few rows per load, so a
+        load writes one file instead of one per upstream task."""
+        if per_load:
+            df = df.repartition(partition)
         if sort:
             df = df.sortWithinPartitions(*sort)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -210,7 +215,7 @@ class HospitalStore:
         for feed, out in stored.items():
             rows = self._dimension_versions(out, location=(feed == "weekly"))
             info_rows = rows if info_rows is None else info_rows.unionByName(rows)
-        self._write(info_rows, "hospital_info")
+        self._write(info_rows, "hospital_info", per_load=True)
         if "weekly" in stored:
             acc = stored["weekly"].where(F.col("reject_reason").isNull())
             self._write(acc.select(*WEEKLY_SCHEMA.names, LOAD), "hospital_weekly",
@@ -221,7 +226,7 @@ class HospitalStore:
             self._write(acc.select(*QUALITY_SCHEMA.names, LOAD), "hospital_quality")
             self._write_rejects(stored["quality"], "quality")
         records = self._load_records(stored, prior_tables.info)
-        self._write(records, "loads")
+        self._write(records, "loads", per_load=True)
         return self.manifest().where(F.col(LOAD).isin(batch))
 
     def _dimension_versions(self, out: DataFrame, location: bool) -> DataFrame:
@@ -246,7 +251,7 @@ class HospitalStore:
             names = {v: k for k, v in QUALITY_CSV_HEADERS.items()}
             cols = [F.col(c).alias(names[c]) for c in QUALITY_FEED_COLUMNS]
         (rej.select("feed_file", "line_no", *cols, "reject_reason")
-         .sortWithinPartitions("line_no")
+         .repartition("feed_file").sortWithinPartitions("line_no")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("feed_file").options(header=True, escape='"')
          .csv(self.path("rejects", feed)))
