@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
@@ -34,12 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir`` (or the checkpoint folder set
     on the SparkContext). Jobs that cut lineage or keep progress write below
-    it, so that a lost executor never takes intermediate results with it.
+    it, so that a lost executor never takes intermediate results with it. Only
+    a session that runs in a single process gets a temporary folder instead
+    when none is set; on a cluster that is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = value.get() if value.isDefined() else None
+    if not value and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="bedwatch-shared-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
