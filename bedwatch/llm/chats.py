@@ -9,10 +9,10 @@ TURN_START, TURN_MIDDLE, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 
 
 def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """Each turn once, with two independent hashes of its place and words."""
+    """Turns with their part and two independent hashes of place and words."""
     place = ["turn", "role", "text"]
     nulls = [F.isnull(c) for c in place]  # the hash skips nulls
-    return (conversations.select("conv_id", *place).distinct()
+    return (conversations.select("conv_id", *place)
             .withColumns({"part": F.floor(F.coalesce("turn", F.lit(0)) / part_turns),
                           "a": F.xxhash64(*place, *nulls),
                           "b": F.xxhash64(F.lit("second"), *place, *nulls)}))
@@ -31,7 +31,7 @@ def maximal_conversations(conversations: DataFrame, part_turns: int = 256) -> Da
 
     Returns ``conv_id``, ``n_turns`` and ``n_copies``.
     """
-    turns = _turns(conversations, part_turns).select("conv_id", "turn", "part", "a", "b")
+    turns = _turns(conversations, part_turns).select("conv_id", "turn", "part", "a", "b").distinct()
     sums = [F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"), F.count(F.lit(1)).alias("n")]
     parts = turns.groupBy("conv_id", "part").agg(*sums)
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +67,7 @@ def render_chats(conversations: DataFrame, part_turns: int = 256) -> DataFrame:
     keep = maximal_conversations(conversations, part_turns)
     turns = (_turns(conversations, part_turns).join(keep, "conv_id")
              .groupBy("conv_id", "part", "n_turns", "n_copies")
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
+             .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
     pieces = F.transform("turns", lambda t: F.concat(
         F.lit(TURN_START), F.coalesce(t.role, F.lit("unknown")), F.lit(TURN_MIDDLE),
         F.coalesce(t.text, F.lit("")), F.lit(TURN_END)))
