@@ -19,8 +19,12 @@ to one stream, in the order in which decoding needs the words.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -115,25 +119,29 @@ def _decoded_chunk(row: dict) -> np.ndarray:
     return np.concatenate(result)
 
 
-def word_encoder(tokenizer: str):
-    """A function from words to ids for a tokenizer, given as its JSON text."""
+@lru_cache(maxsize=1)
+def tokenizer_words(tokenizer: str) -> WordIds:
+    """The word encoder of a tokenizer, given as its JSON text. A worker keeps
+    it, with the words that it knows, from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     coder = Tokenizer.from_str(tokenizer)
+    special = "".join(t.content for t in coder.get_added_tokens_decoder().values())
+    marks = "".join(c for c in string.punctuation if c not in special)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in coder.encode_batch_fast(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for e in ids for i in e), np.uint32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
-    return encode
+    return WordIds(encode, limit=800_000, cut=rf"(\pL)([{re.escape(marks)}])")
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Write the token ids of all texts to ``path``, in ascending id order.
 
-    The tokenizer must drop white space and join nothing across it, so that
-    words can be encoded one by one. ``end_id`` follows each document. A null
+    The tokenizer must drop white space, and join nothing across it or from a
+    letter to a punctuation mark, so that words can be encoded one by one. ``end_id`` follows each document. A null
     text is empty; a null id comes first; rows that repeat an id follow one
     another. An empty table gives files without rows.
     """
@@ -141,22 +149,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = WordIds(word_encoder(tokenizer.value)), TaskContext.get().partitionId()
-        held, chunk = [], 0
+        words, part = tokenizer_words(tokenizer.value), TaskContext.get().partitionId()
+        held, number = [], 0
 
         def chunk_row() -> pa.RecordBatch:
             doc_ids, lengths, ids = zip(*held, strict=True)
-            row = _coded_chunk(part, chunk, sum(doc_ids, []), np.concatenate(lengths), np.concatenate(ids))
+            row = _coded_chunk(part, number, sum(doc_ids, []), np.concatenate(lengths), np.concatenate(ids))
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for piece in slices(batch, size=2_000_000):
+            for piece in slices(batch):
                 ids, counts = words.texts(piece.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 held.append((piece.column("doc_id").to_pylist(), counts + 1, ids))
                 if sum(len(h[2]) for h in held) >= CHUNK_TOKENS:
                     yield chunk_row()
-                    held, chunk = [], chunk + 1
+                    held, number = [], number + 1
         if held:
             yield chunk_row()
 

@@ -36,13 +36,16 @@ class WordIds:
 
     ``encode`` turns a list of words into all their ids, in one array, and
     the number of ids of each. Words are what stands between single spaces;
-    the caller must know that no token reaches across one. At most ``limit``
-    words are remembered at a time, which bounds the memory.
+    the caller must know that no token reaches across one. ``cut`` may be a
+    pattern of two groups between which no token reaches either. Words are
+    then also cut there and at line ends, which leaves fewer different ones.
+    At most about ``limit`` words are remembered, which bounds the memory.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 400_000):
-        self.encode, self.limit = encode, limit
+                 limit: int = 400_000, cut: str | None = None):
+        self.encode, self.limit, self.cut = encode, limit, cut
+        self.parts = WordIds(encode, limit) if cut else self
         self._forget()
 
     def _forget(self) -> None:
@@ -57,22 +60,31 @@ class WordIds:
         self.counts = np.concatenate([self.counts, counts])
         self.ids = np.concatenate([self.ids, ids])
 
-    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``texts`` in one array, and the number of ids of each.
-        A null is an empty text; that is one empty word."""
-        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
-        coded = pc.dictionary_encode(split.flatten())
-        words = coded.dictionary.to_pylist()
+    def _slots(self, words: list[str]) -> np.ndarray:
+        """Where each word is remembered; new ones are encoded first."""
         if len(self.slots) > self.limit:
             self._forget()
         known = self.slots.get
         new = [w for w in words if known(w) is None]
         if new:
             self._learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        slots = slots[coded.indices.to_numpy()]
-        counts = self.counts[slots]
-        ids = self.ids[ranges(self.starts[slots], counts)]
+        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` in one array, and the number of ids of each.
+        A null is an empty text; that is one empty word."""
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        coded = pc.dictionary_encode(split.flatten())
+        codes = coded.indices.to_numpy()
+        if self.cut:
+            apart = pc.replace_substring_regex(coded.dictionary, self.cut, r"\1 \2")
+            ids, counts = self.parts.texts(pc.replace_substring(apart, "\n", " "))
+            starts = np.cumsum(counts) - counts
+        else:
+            slots = self._slots(coded.dictionary.to_pylist())
+            ids, starts, counts = self.ids, self.starts[slots], self.counts[slots]
+        counts = counts[codes]
+        ids = ids[ranges(starts[codes], counts)]
         ends = np.concatenate([[0], np.cumsum(counts)])
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
         return ids, np.diff(ends[offsets])
