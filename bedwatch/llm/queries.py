@@ -68,8 +68,9 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_dir(spark)}/llm/tokens-{uuid.uuid4().hex}"
     token_files.write_tokens(read_table(spark, folder, "documents"), path,
                              tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return token_files.read_tokens(spark, path).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    read = token_files.read_tokens(spark, path)
+    digests = read.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.with_starts(digests, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

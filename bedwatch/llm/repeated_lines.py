@@ -10,9 +10,9 @@ from bedwatch.llm.shared import NO_ID, ascii_lower, staged
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-def _with_key(docs: DataFrame, *columns: str) -> DataFrame:
+def _with_key(docs: DataFrame) -> DataFrame:
     """Rows with their text and a key that also tells repeated ids apart."""
-    return docs.select(*columns, F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"),
+    return docs.select(F.struct("*").alias("_row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"),
                        F.xxhash64("text").alias("_version"),
                        F.coalesce("text", F.lit("")).alias("_text"))
 
@@ -72,13 +72,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     the lines that stay are joined by it. A null text is one empty line and
     stays null. Rows that repeat an id count as one document.
     """
-    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     runs = keep_bitmaps(docs, min_chars, min_docs).hint("shuffle_hash")
     lines = F.split("_text", "\n")
     kept = F.flatten(F.transform("kept_runs", lambda r: F.slice(lines, r.start + 1, r.length)))
-    result = _with_key(docs, *others, "text").join(runs, ["_id", "_version"], "left").withColumns({
-        "text": F.when(F.col("kept_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long")})
-    return result.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")],
-                         "n_lines", "n_dropped")
+    text = F.when(F.col("kept_runs").isNull(), F.col("_row.text")).otherwise(F.array_join(kept, "\n"))
+    return _with_key(docs).join(runs, ["_id", "_version"], "left").select(
+        *[text.alias("text") if c == "text" else F.col("_row")[c].alias(c)
+          for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.size(lines).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"))

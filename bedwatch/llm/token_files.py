@@ -179,18 +179,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """All documents of the token files below ``path``.
 
-    Returns ``doc_id``, ``start`` (tokens of all documents before it),
-    ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit numbers.
+    Returns ``doc_id``, ``n_tokens`` and ``ids`` as little-endian unsigned
+    32-bit numbers, and the place of the document for ``with_starts``: its
+    ``part`` and ``chunk``, and the tokens ``before`` it in that chunk.
     """
-    files = spark.read.schema(FILE_SCHEMA).parquet(path)
-    sizes = files.select("part", "chunk", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    # One row for each part: as many as the writing job had tasks.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    earlier = Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("part", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("chunk_start"))
-
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -199,12 +191,26 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([row["part"]] * len(lengths), pa.int32()),
                     "chunk": pa.array([row["chunk"]] * len(lengths), pa.int32()),
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "place": pa.array(np.cumsum(lengths) - lengths), "n_tokens": pa.array(lengths),
+                    "before": pa.array(np.cumsum(lengths) - lengths),
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(lengths),
                     "ids": binary_rows(_decoded_chunk(row), lengths)})
 
-    docs = files.mapInArrow(
-        decoded, "part int, chunk int, doc_id long, place long, n_tokens long, ids binary")
-    return (docs.join(starts.join(parts, "part").hint("shuffle_hash"), ["part", "chunk"])
-            .select("doc_id", (F.col("part_start") + F.col("chunk_start") + F.col("place")).alias("start"),
-                    "n_tokens", "ids"))
+    return spark.read.schema(FILE_SCHEMA).parquet(path).mapInArrow(
+        decoded, "part int, chunk int, before long, doc_id long, n_tokens long, ids binary")
+
+
+def with_starts(tokens: DataFrame, path: str) -> DataFrame:
+    """Rows of ``read_tokens`` with ``start``: the tokens of all documents
+    before each. Rows move for this, so select what is needed of ``ids``
+    first."""
+    sizes = tokens.sparkSession.read.schema(FILE_SCHEMA).parquet(path).select(
+        "part", "chunk", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
+    # One row for each part: as many as the writing job had tasks.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
+    earlier = Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = sizes.select("part", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("chunk_start"))
+    start = F.col("part_start") + F.col("chunk_start") + F.col("before")
+    return (tokens.join(chunks.join(parts, "part").hint("shuffle_hash"), ["part", "chunk"])
+            .withColumn("start", start).drop("part", "chunk", "before", "part_start", "chunk_start"))

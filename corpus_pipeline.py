@@ -23,8 +23,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``rejected``. A null is an id like others,
     and rows that repeat an id go together."""
     key = F.coalesce("doc_id", F.lit(NO_ID)).alias("_id")
-    return (docs.select("*", key).join(rejected.select(key).distinct(), "_id", "left_anti")
-            .select(*docs.columns))
+    return (docs.select(F.struct("*").alias("_row"), key)
+            .join(rejected.select(key).distinct(), "_id", "left_anti").select("_row.*"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
