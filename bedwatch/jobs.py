@@ -13,18 +13,20 @@ dates; both default to the current date.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bedwatch.operators.periods import as_date
 from bedwatch.operators.periods import current_and_previous_week as _week_pair
 from bedwatch.operators.topk import top_k_per_group
-from bedwatch.plans import audits, feeds, history, loads, models, reports
+from bedwatch.plans import audits, feeds, history, loads, models, reports, trace
 from bedwatch.plans.dimension_history import change_history
 from bedwatch.plans.store import HospitalStore
 from bedwatch.schemas import DUPLICATE_EXISTING, DUPLICATE_IN_BATCH
 from bedwatch.session import shared_dir
-from bedwatch.sources.tables import Warehouse, capacity_feed, quality_feed
+from bedwatch.sources.csv_feed import read_quality_csv, read_weekly_csv
+from bedwatch.sources.tables import Warehouse, capacity_feed, quality_feed, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> Warehouse:
@@ -36,12 +38,10 @@ def _date(value) -> Column:
 
 
 def new_store(spark: SparkSession, folder: str, name: str) -> HospitalStore:
-    """A fresh warehouse below the shared folder, seeded with the stored
-    tables of ``folder``."""
+    """A fresh warehouse below the shared folder, on top of the stored tables
+    of ``folder``."""
     root = f"{shared_dir(spark)}/bedwatch/{name}-{uuid.uuid4().hex[:12]}"
-    store = HospitalStore(spark, root)
-    store.import_base(_tables(spark, folder))
-    return store
+    return HospitalStore(spark, root, _tables(spark, folder))
 
 
 # ------------------------------------------------------------------ reports
@@ -92,6 +92,19 @@ def report_bundle(spark, folder, as_of=None, out_dir=None):
     return reports.write_report_bundle(spark, _tables(spark, folder), _date(as_of), out_dir)
 
 
+def report_page_tables(spark, folder, as_of=None, out_dir=None):
+    """Write the tables of the report page, each as its own dataset, and
+    return their cells. The cutoff defaults to the latest stored week."""
+    out_dir = out_dir or f"{shared_dir(spark)}/bedwatch/page-{uuid.uuid4().hex[:12]}"
+    tables = _tables(spark, folder)
+    cutoff = tables.weekly.agg(F.max("collection_week")).first()[0] if as_of is None else as_of
+    written = []
+    for number, table in enumerate(reports.page_tables(tables, _date(cutoff)), 1):
+        table.write.parquet(f"{out_dir}/table-{number}")
+        written.append(spark.read.schema(table.schema).parquet(f"{out_dir}/table-{number}"))
+    return reports.page_cells(written)
+
+
 def current_and_previous_week(spark, folder, as_of=None):
     return _week_pair(_tables(spark, folder).weekly, _date(as_of))
 
@@ -300,9 +313,26 @@ def sample_rejects_for_review(spark, folder, k=100, seed=0):
     ranked = top_k_per_group(out.withColumn("_p", prio), ["reject_reason"],
                              [F.col("_p"), F.col("feed_file"), F.col("line_no")], k,
                              spread_by="line_no")
-    return ranked.select("reject_reason", "feed_file", "line_no",
-                         F.col("hospital_pk").alias("hospital_pk"),
-                         F.col("collection_week_text").alias("collection_week"))
+    raw = capacity_feed(spark, folder).select("feed_file", "line_no", "hospital_pk", "collection_week")
+    return (ranked.select("reject_reason", "feed_file", "line_no").join(raw, ["feed_file", "line_no"])
+            .select("reject_reason", "feed_file", "line_no", "hospital_pk", "collection_week"))
+
+
+def hospital_load_history(spark, folder, today=None):
+    """Per hospital and file: the lines that were accepted and rejected."""
+    return trace.hospital_load_history({"weekly": _weekly_outcomes(spark, folder),
+                                        "quality": _quality_outcomes(spark, folder, today)})
+
+
+def weekly_feed_resend_diff(spark, folder):
+    """Per re-sent weekly file: the lines that differ from the original."""
+    return trace.resend_diff(capacity_feed(spark, folder), read_table(spark, folder, "capacity_resends"))
+
+
+def hospital_week_panel(spark, folder):
+    """Every stored hospital week with attributes, rating and week before."""
+    t = _tables(spark, folder)
+    return trace.hospital_week_panel(t.weekly, t.info, t.quality)
 
 
 def dedupe_hot_key_versions(spark, folder, key="05Z001"):
@@ -374,14 +404,33 @@ def weekly_rejects_file(spark, folder):
     """Backfill the weekly feed; the rejected lines as written to CSV."""
     store = new_store(spark, folder, "weekly-rejects")
     store.load_weekly(capacity_feed(spark, folder))
-    return store.weekly_rejects()
+    return store.rejects("weekly")
 
 
 def quality_rejects_file(spark, folder, today=None):
     """Backfill the quality feed; the rejected lines as written to CSV."""
     store = new_store(spark, folder, "quality-rejects")
     store.load_quality(quality_feed(spark, folder), _date(today))
-    return store.quality_rejects()
+    return store.rejects("quality")
+
+
+def load_weekly_csv(spark, warehouse, paths, base=None):
+    """Load weekly CSV files by path into the warehouse folder ``warehouse``,
+    which later calls find again; the record of each file.
+
+    ``base`` is the table folder that the warehouse starts from, if any; name
+    it in every call.
+    """
+    store = HospitalStore(spark, warehouse, base and _tables(spark, base))
+    return store.load_weekly(read_weekly_csv(spark, paths))
+
+
+def load_quality_csv(spark, warehouse, snapshot_dates, base=None, today=None):
+    """Load quality CSV files into a kept warehouse, as ``load_weekly_csv``
+    does. ``snapshot_dates`` maps each path to its date as typed."""
+    store = HospitalStore(spark, warehouse, base and _tables(spark, base))
+    files = [read_quality_csv(spark, path, date) for path, date in snapshot_dates.items()]
+    return store.load_quality(reduce(DataFrame.unionByName, files), _date(today))
 
 
 # ------------------------------------------------------------------- models

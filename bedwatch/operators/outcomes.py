@@ -14,8 +14,9 @@ then only when the key was not stored before. That makes the sequential
 semantics a set computation: one partial aggregate per key (min of the load
 order), one join with the stored keys (both sides one row per key), and one
 join back to the lines. The aggregate combines map-side, so a key with a
-large share of the lines never lands whole in one task; the join back is a
-sort-merge join whose skewed partitions adaptive execution splits.
+large share of the lines never lands whole in one task. For the join back the
+lines of every key are dealt to ``SALTS`` groups by line number, and the narrow
+per-key rows are repeated once for each.
 
 The load order is packed into one ``bigint``: the file's arrival rank in the
 high bits and the line number in the low 40 bits, so every per-key minimum
@@ -31,25 +32,27 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from bedwatch.schemas import DUPLICATE_EXISTING, DUPLICATE_IN_BATCH
 
 LINE_BITS = 40
+#: Groups that the lines of each key are dealt to in the join with its result.
+SALTS = 16
 
 
 def file_arrival(feed: DataFrame) -> DataFrame:
-    """One row per file: ``feed_file``, ``received_at``, ``lines`` and
+    """One row per delivered file: ``feed_file``, ``received_at``, ``lines`` and
     ``file_rank`` (1-based, by arrival time then name).
 
     The window runs over one row per file, after a partial aggregate of the
     lines, so its size is the number of files, not the number of lines.
     """
-    files = feed.groupBy("feed_file").agg(F.min("received_at").alias("received_at"),
-                                          F.count(F.lit(1)).alias("lines"))
+    files = feed.groupBy("feed_file", "received_at").agg(F.count(F.lit(1)).alias("lines"))
     return files.withColumn(
         "file_rank", F.row_number().over(Window.orderBy("received_at", "feed_file")))
 
 
 def with_load_order(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``load_ord``: file rank and line number packed in one bigint."""
-    ranks = files.select("feed_file", "file_rank")
-    return lines.join(ranks, "feed_file", "inner").withColumn(
+    """Add ``load_ord``: file rank and line number packed in one bigint. Lines
+    of files that ``files`` lacks are left out."""
+    ranks = files.select("feed_file", "received_at", "file_rank")
+    return lines.join(ranks, ["feed_file", "received_at"]).withColumn(
         "load_ord", F.shiftleft(F.col("file_rank").cast("bigint"), LINE_BITS) + F.col("line_no"))
 
 
@@ -97,8 +100,9 @@ def assign_outcomes(lines: DataFrame, keys: Sequence[str], stored: DataFrame | N
     the row reason; ``stored`` holds the keys present before the first file.
     """
     per_key = key_outcomes(lines, keys, stored, reason_col).select(
-        *keys, "stored", "first_ord")
-    joined = lines.join(per_key, list(keys), "left")
+        *keys, "stored", "first_ord", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    dealt = lines.withColumn("_salt", F.pmod(F.col("load_ord"), F.lit(SALTS)).cast("int"))
+    joined = dealt.join(per_key, [*keys, "_salt"], "left").drop("_salt")
     reason = (F.when(F.col(reason_col).isNotNull(), F.col(reason_col))
               .when(F.col("stored"), F.lit(DUPLICATE_EXISTING))
               .when(F.col("load_ord") == F.col("first_ord"), F.lit(None).cast("string"))

@@ -191,7 +191,7 @@ def quality_snapshot_summary(quality: DataFrame) -> DataFrame:
     out = quality.groupBy("update_time").agg(
         F.count(F.lit(1)).alias("hospitals"), F.count(r).alias("rated"), *counts,
         F.count_if(r.isNotNull() & ~r.isin(1, 2, 3, 4, 5)).alias("other_rating"),
-        F.avg(r).cast("double").alias("mean_rating"))
+        F.avg(r.cast("double")).alias("mean_rating"))
     return out
 
 

@@ -1,277 +1,223 @@
 """A warehouse folder that loads write to and reports read from.
 
-Layout under the root folder (all Parquet unless noted):
-
-- ``hospital_weekly/load_file=<file>/``: facts accepted by one load.
-- ``hospital_quality/load_file=<file>/``: snapshots accepted by one load.
-- ``hospital_info/load_file=<file>/``: dimension rows a load inserted or
-  overwrote (the five attributes of its last accepted line per hospital and
-  the location of its first).
-- ``outcomes/<feed>/load_file=<file>/``: every line of a load with its
-  reject reason, typed values and cleaned text.
-- ``rejects/<feed>/feed_file=<file>/``: CSV with a header, quotes doubled.
-- ``loads/load_file=<file>/``: the commit record of a load, with its counts.
-
-The stored tables a user starts from are imported as the load ``base``. A
-load is *committed* once its record under ``loads`` exists; readers only see
-committed loads, and a load writes its record after its data, so no reader
-sees a fact without its hospital. Every write replaces only the partitions of
-the loads it writes, so re-running an interrupted load or backfill rewrites
-the same partitions with the same rows and skips loads already committed.
-
-Each load keeps its own partition, so its data never has to be rewritten; the
-current dimension is the latest version of every hospital across committed
-loads, a per-key aggregate that combines map-side.
+Every call that loads files is one *batch*. It writes its data under the root
+folder, in a folder ``batch=<id>`` of each table (Parquet unless noted):
+
+- ``outcomes/<feed>``: every line with its reject reason and typed values;
+- ``hospital_weekly``, ``hospital_quality``: facts of accepted lines;
+- ``rejects/<feed>``: CSV with a header, quotes doubled, in one folder
+  ``feed_file=<file>`` for each file;
+- ``hospital_info``: the whole dimension as the batch leaves it;
+- ``derived/<name>``: aggregates that a stream keeps;
+- ``loads``: one record for each file, with its counts, written last.
+
+A batch is *committed* by its records: a single file that appears at once.
+Readers see committed batches only, so a batch that stopped halfway counts as
+not loaded, and the next call loads its files anew. A load is known by feed,
+file name and arrival time: the same delivery is never loaded twice, and a new
+delivery under an old name is. Files are judged against everything committed
+before them, whatever their arrival time.
+
+The stored tables that a warehouse starts from are read where they are and
+never copied; pass them as ``base`` whenever the warehouse is opened.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from bedwatch.operators.outcomes import (
-    assign_outcomes, file_arrival, file_of, with_load_order)
-from bedwatch.plans.loads import QUALITY_KEYS, WEEKLY_KEYS
+from bedwatch.operators.dimension import dimension_rows, upsert_dimension
+from bedwatch.operators.outcomes import assign_outcomes, file_of, with_load_order
 from bedwatch.operators.rows import (
     prepare_quality_lines, prepare_weekly_lines, text_name)
+from bedwatch.plans.loads import QUALITY_KEYS, WEEKLY_KEYS
 from bedwatch.schemas import (
-    INFO_ATTRIBUTES, INFO_COLUMNS, INFO_LOCATION, INFO_SCHEMA, MEASURES, QUALITY_CSV_HEADERS,
-    QUALITY_FEED_COLUMNS, QUALITY_SCHEMA, WEEKLY_FEED_COLUMNS, WEEKLY_SCHEMA)
+    INFO_SCHEMA, MEASURES, QUALITY_CSV_HEADERS, QUALITY_FEED_COLUMNS, QUALITY_SCHEMA,
+    WEEKLY_FEED_COLUMNS, WEEKLY_SCHEMA)
 from bedwatch.sources.tables import Warehouse
 
-TABLE_SCHEMAS = {"hospital_info": INFO_SCHEMA, "hospital_weekly": WEEKLY_SCHEMA,
-                 "hospital_quality": QUALITY_SCHEMA}
-BASE = "base"
-LOAD = "load_file"
-MANIFEST_SCHEMA = ("load_file string, feed string, received_at timestamp, accepted bigint, "
-                   "rejected bigint, new_hospitals bigint")
+BATCH = "batch"
+LOADS_SCHEMA = ("batch_no bigint, load_no bigint, feed string, feed_file string, received_at timestamp, "
+                "accepted bigint, rejected bigint, new_hospitals bigint, batch string")
+DELIVERY = ["feed", "feed_file", "received_at"]
+#: Lines of one reject file that go to the same task.
+REJECT_LINES = 1_000_000
+#: Texts are written and read exactly as they are.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+DerivedFn = Callable[[DataFrame], DataFrame]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _weekly_reject_columns() -> list[Column]:
-    """The 17 weekly feed columns as cleaned text, under their feed names."""
-    return [F.col(text_name(c) if (c in MEASURES or c == "collection_week") else c).alias(c)
-            for c in WEEKLY_FEED_COLUMNS]
+def _reject_columns(feed: str) -> dict[str, Column]:
+    """The source columns of a feed as cleaned text, by their CSV headers."""
+    if feed == "weekly":
+        return {c: F.col(text_name(c) if c in MEASURES or c == "collection_week" else c)
+                for c in WEEKLY_FEED_COLUMNS}
+    headers = {column: header for header, column in QUALITY_CSV_HEADERS.items()}
+    return {headers[c]: F.col(c) for c in QUALITY_FEED_COLUMNS}
 
 
 class HospitalStore:
     """Loads and reads the three tables kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: Warehouse | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base or Warehouse(*(spark.createDataFrame([], s)
+                                        for s in (INFO_SCHEMA, WEEKLY_SCHEMA, QUALITY_SCHEMA)))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     # ----------------------------------------------------------------- reads
-    def manifest(self) -> DataFrame:
+    def loads(self) -> DataFrame:
+        """One record for each committed file."""
         if not _exists(self.spark, self.path("loads")):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.parquet(self.path("loads"))
-
-    def committed_loads(self) -> list[str]:
-        """Names of committed loads (one per file: a bounded, small list)."""
-        return [r[LOAD] for r in self.manifest().select(LOAD).collect()]
-
-    def _read(self, table: str) -> DataFrame:
-        schema = TABLE_SCHEMAS.get(table)
-        if schema is None:
-            return self.spark.read.parquet(self.path(table))
-        schema = T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
-        if not _exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+            return self.spark.createDataFrame([], LOADS_SCHEMA)
+        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.path("loads"))
 
-    def _committed(self, table: str, loads: list[str] | None = None) -> DataFrame:
-        loads = self.committed_loads() if loads is None else loads
-        return self._read(table).where(F.col(LOAD).isin(loads))
+    def _committed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.loads().select(BATCH).distinct(), BATCH, "left_semi").drop(BATCH)
 
-    def load_ranks(self) -> DataFrame:
-        """Committed loads in load order: the base first, then by arrival."""
-        m = self.manifest().select(LOAD, "received_at")
-        is_base = F.col(LOAD) == BASE
-        return m.select(LOAD, F.row_number().over(
-            Window.orderBy(F.when(is_base, 0).otherwise(1), "received_at", LOAD)).alias("load_rank"))
+    def _facts(self, table: str, schema: T.StructType, base: DataFrame) -> DataFrame:
+        base = base.select(*schema.names)
+        if not _exists(self.spark, self.path(table)):
+            return base
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())]))
+        return base.unionByName(self._committed(rows.parquet(self.path(table))))
 
     def tables(self) -> Warehouse:
         """The committed state of the three tables."""
-        loads = self.committed_loads()
-        weekly = self._committed("hospital_weekly", loads).drop(LOAD)
-        quality = self._committed("hospital_quality", loads).drop(LOAD)
-        return Warehouse(self.dimension(loads), weekly, quality)
-
-    def dimension(self, loads: list[str] | None = None) -> DataFrame:
-        """Latest version of each hospital over committed loads: attributes
-        from the latest load that touched it, location from the first."""
-        versions = self._committed("hospital_info", loads).join(self.load_ranks(), LOAD)
-        latest = versions.groupBy("hospital_pk").agg(
-            F.max_by(F.struct(*INFO_ATTRIBUTES), F.col("load_rank")).alias("a"),
-            F.min_by(F.struct(*INFO_LOCATION), F.col("load_rank")).alias("l"))
-        return latest.select("hospital_pk", *[F.col("a." + c).alias(c) for c in INFO_ATTRIBUTES],
-                             *[F.col("l." + c).alias(c) for c in INFO_LOCATION])
+        return Warehouse(self.dimension(),
+                         self._facts("hospital_weekly", WEEKLY_SCHEMA, self.base.weekly),
+                         self._facts("hospital_quality", QUALITY_SCHEMA, self.base.quality))
+
+    def dimension(self) -> DataFrame:
+        """The hospital dimension after the last committed batch."""
+        last = self.loads().agg(F.max(F.struct("batch_no", BATCH)).alias("last")).first()["last"]
+        if last is None:
+            return self.base.info.select(*INFO_SCHEMA.names)
+        return self.spark.read.schema(INFO_SCHEMA).parquet(self.path("hospital_info", f"batch={last[BATCH]}"))
 
     def outcomes(self, feed: str) -> DataFrame:
         """Committed line outcomes of a feed (``weekly`` or ``quality``)."""
-        return self._committed(f"outcomes/{feed}")
-
-    def weekly_rejects(self) -> DataFrame:
-        """Rejected weekly lines with their 17 cleaned source columns."""
-        rej = self.outcomes("weekly").where(F.col("reject_reason").isNotNull())
-        return rej.select("feed_file", "line_no", *_weekly_reject_columns(), "reject_reason")
-
-    def quality_rejects(self) -> DataFrame:
-        """Rejected quality lines with their 10 cleaned source columns."""
-        rej = self.outcomes("quality").where(F.col("reject_reason").isNotNull())
-        return rej.select("feed_file", "line_no", *QUALITY_FEED_COLUMNS, "reject_reason")
+        return self._committed(self.spark.read.parquet(self.path("outcomes", feed)))
+
+    def derived(self, name: str) -> DataFrame:
+        """What all committed batches have added to a derived table."""
+        return self._committed(self.spark.read.parquet(self.path("derived", name)))
+
+    def rejects(self, feed: str) -> DataFrame:
+        """Rejected lines as the CSV files have them: ``feed_file``,
+        ``line_no``, the source columns under their feed names and
+        ``reject_reason``."""
+        columns = WEEKLY_FEED_COLUMNS if feed == "weekly" else QUALITY_FEED_COLUMNS
+        fields = ["line_no bigint", *[f"{c} string" for c in columns], "reject_reason string",
+                  "batch string", "feed_file string"]
+        rows = (self.spark.read.schema(", ".join(fields)).options(**CSV_OPTIONS, multiLine=True)
+                .csv(self.path("rejects", feed)))
+        return self._committed(rows).select("feed_file", "line_no", *columns, "reject_reason")
 
     # ---------------------------------------------------------------- writes
-    def _write(self, df: DataFrame, table: str, partition: str = LOAD,
-               sort: list[str] | None = None, per_load: bool = False) -> None:
-        """Replace the partitions of the loads in ``df``. ``per_load`` sends
-        each load to one task first, for tables with few rows per load, so a
-        load writes one file instead of one per upstream task."""
-        if per_load:
-            df = df.repartition(partition)
-        if sort:
-            df = df.sortWithinPartitions(*sort)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(table)))
-
-    def import_base(self, tables: Warehouse) -> None:
-        """Import stored tables as the ``base`` load (once)."""
-        if BASE in self.committed_loads():
-            return
-        tag = F.lit(BASE).alias(LOAD)
-        self._write(tables.info.select(*INFO_COLUMNS, tag), "hospital_info")
-        self._write(tables.weekly.select(*WEEKLY_SCHEMA.names, tag), "hospital_weekly",
-                    sort=["collection_week"])
-        self._write(tables.quality.select(*QUALITY_SCHEMA.names, tag), "hospital_quality")
-        record = self.spark.createDataFrame(
-            [(BASE, "base", dt.datetime(1970, 1, 1), 0, 0, 0)], MANIFEST_SCHEMA)
-        self._write(record, "loads")
-
     def load_weekly(self, feed: DataFrame) -> DataFrame:
-        """Load every file of a weekly feed that is not yet committed, each
-        as its own load in arrival order; returns the per-file counts."""
+        """``load_feeds`` for weekly files alone."""
         return self.load_feeds(weekly_feed=feed)
 
     def load_quality(self, feed: DataFrame, today: Column | None = None) -> DataFrame:
-        """Load every uncommitted file of a quality feed; ``feed`` carries the
-        snapshot date of each file. Returns the per-file counts."""
+        """``load_feeds`` for quality files alone."""
         return self.load_feeds(quality_feed=feed, today=today)
 
-    def load_feeds(self, weekly_feed: DataFrame | None = None,
-                   quality_feed: DataFrame | None = None,
-                   today: Column | None = None) -> DataFrame:
-        """Load all uncommitted files of both feeds, interleaved by arrival.
+    def load_feeds(self, weekly_feed: DataFrame | None = None, quality_feed: DataFrame | None = None,
+                   today: Column | None = None, derived: Mapping[str, DerivedFn] | None = None) -> DataFrame:
+        """Load every file of the feeds that is not loaded yet, as one batch.
 
-        Outcomes are judged for every file of the input in one plan against
-        the loads committed *before* these files; files already committed by
-        an interrupted earlier run get the same outcomes again and are not
-        rewritten.
+        Files follow one another by arrival time, then name, weekly before
+        quality. ``derived`` maps names to functions from the outcomes of the
+        batch to aggregates that are kept with it. Returns the record of each
+        file of the feeds, loaded now or before.
         """
-        committed = self.committed_loads()
-        feeds = [f for f in (weekly_feed, quality_feed) if f is not None]
-        files = feeds[0].select("feed_file", "received_at")
-        for more in feeds[1:]:
-            files = files.unionByName(more.select("feed_file", "received_at"))
-        ranks = file_arrival(files)
-        batch = [r["feed_file"] for r in ranks.select("feed_file").collect()]
-        prior = [name for name in committed if name not in set(batch)]
-        todo = [name for name in batch if name not in set(committed)]
-        if not todo:
-            return self.manifest().where(F.col(LOAD).isin(batch))
-
-        prior_tables = Warehouse(self.dimension(prior),
-                                 self._committed("hospital_weekly", prior),
-                                 self._committed("hospital_quality", prior))
-        parts = []
-        if weekly_feed is not None:
-            lines = with_load_order(prepare_weekly_lines(weekly_feed), ranks)
-            out = assign_outcomes(lines, WEEKLY_KEYS, prior_tables.weekly)
-            parts.append(("weekly", out))
-        if quality_feed is not None:
-            lines = with_load_order(prepare_quality_lines(quality_feed, today), ranks)
-            out = assign_outcomes(lines, QUALITY_KEYS, prior_tables.quality)
-            parts.append(("quality", out))
-
-        # Materialise every outcome once; the writes below read it back.
-        for feed, out in parts:
-            self._write(out.where(F.col("feed_file").isin(todo))
-                        .withColumn(LOAD, F.col("feed_file")), f"outcomes/{feed}")
-        stored = {feed: self.spark.read.parquet(self.path(f"outcomes/{feed}"))
-                  .where(F.col(LOAD).isin(todo)) for feed, _ in parts}
-
-        # Dimension versions first, facts next, rejects, then commit records.
-        info_rows = None
-        for feed, out in stored.items():
-            rows = self._dimension_versions(out, location=(feed == "weekly"))
-            info_rows = rows if info_rows is None else info_rows.unionByName(rows)
-        self._write(info_rows, "hospital_info", per_load=True)
-        if "weekly" in stored:
-            acc = stored["weekly"].where(F.col("reject_reason").isNull())
-            self._write(acc.select(*WEEKLY_SCHEMA.names, LOAD), "hospital_weekly",
-                        sort=["collection_week"])
-            self._write_rejects(stored["weekly"], "weekly")
-        if "quality" in stored:
-            acc = stored["quality"].where(F.col("reject_reason").isNull())
-            self._write(acc.select(*QUALITY_SCHEMA.names, LOAD), "hospital_quality")
-            self._write_rejects(stored["quality"], "quality")
-        records = self._load_records(stored, prior_tables.info)
-        self._write(records, "loads", per_load=True)
-        return self.manifest().where(F.col(LOAD).isin(batch))
-
-    def _dimension_versions(self, out: DataFrame, location: bool) -> DataFrame:
-        acc = out.where(F.col("reject_reason").isNull())
-        loc = ([F.col(c) for c in INFO_LOCATION] if location else
-               [F.lit(None).cast("string").alias("fips_code"),
-                F.lit(None).cast("decimal(18,6)").alias("longitude"),
-                F.lit(None).cast("decimal(18,6)").alias("latitude")])
-        rows = acc.select(LOAD, "hospital_pk", "line_no", F.rtrim("state").alias("state"),
-                          *[c for c in INFO_ATTRIBUTES if c != "state"], *loc)
-        per = rows.groupBy(LOAD, "hospital_pk").agg(
-            F.max_by(F.struct(*INFO_ATTRIBUTES), F.col("line_no")).alias("a"),
-            F.min_by(F.struct(*INFO_LOCATION), F.col("line_no")).alias("l"))
-        return per.select("hospital_pk", *[F.col("a." + c).alias(c) for c in INFO_ATTRIBUTES],
-                          *[F.col("l." + c).alias(c) for c in INFO_LOCATION], LOAD)
-
-    def _write_rejects(self, out: DataFrame, feed: str) -> None:
-        rej = out.where(F.col("reject_reason").isNotNull())
-        if feed == "weekly":
-            cols = _weekly_reject_columns()
-        else:
-            names = {v: k for k, v in QUALITY_CSV_HEADERS.items()}
-            cols = [F.col(c).alias(names[c]) for c in QUALITY_FEED_COLUMNS]
-        (rej.select("feed_file", "line_no", *cols, "reject_reason")
-         .repartition("feed_file").sortWithinPartitions("line_no")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed_file").options(header=True, escape='"')
-         .csv(self.path("rejects", feed)))
-
-    def _load_records(self, stored: dict[str, DataFrame], prior_info: DataFrame) -> DataFrame:
+        feeds = {name: feed for name, feed in (("weekly", weekly_feed), ("quality", quality_feed))
+                 if feed is not None}
+        files = None
+        for name, feed in feeds.items():
+            part = feed.select(F.lit(name).alias("feed"), "feed_file", "received_at").distinct()
+            files = part if files is None else files.unionByName(part)
+        batch = uuid.uuid4().hex
+        order = Window.orderBy("received_at", "feed_file", F.desc("feed"))  # one row for each file
+        todo = files.join(self.loads().select(*DELIVERY), DELIVERY, "left_anti").withColumn(
+            "file_rank", F.row_number().over(order))
+        todo = self._write(todo, batch, "files")
+        if not todo.isEmpty():
+            self._load(batch, feeds, todo, today, derived or {})
+        return self.loads().join(files, DELIVERY, "left_semi")
+
+    def _write(self, rows: DataFrame, batch: str, *table: str) -> DataFrame:
+        path = self.path(*table, f"batch={batch}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _load(self, batch: str, feeds: dict[str, DataFrame], todo: DataFrame, today: Column | None,
+              derived: Mapping[str, DerivedFn]) -> None:
+        before, outcomes = self.tables(), {}
+        for name, feed in feeds.items():
+            ranks = todo.where(F.col("feed") == name)
+            if name == "weekly":
+                judged = assign_outcomes(with_load_order(prepare_weekly_lines(feed), ranks),
+                                         WEEKLY_KEYS, before.weekly)
+            else:
+                judged = assign_outcomes(with_load_order(prepare_quality_lines(feed, today), ranks),
+                                         QUALITY_KEYS, before.quality)
+            outcomes[name] = self._write(judged, batch, "outcomes", name)
+
+        rows = None
+        for name, judged in outcomes.items():
+            accepted = judged.where(F.col("reject_reason").isNull())
+            schema, day = ((WEEKLY_SCHEMA, "collection_week") if name == "weekly"
+                           else (QUALITY_SCHEMA, "update_time"))
+            self._write(accepted.select(*schema.names).repartitionByRange(day, "hospital_pk")
+                        .sortWithinPartitions(day), batch, f"hospital_{name}")
+            self._write_rejects(judged, batch, name)
+            part = dimension_rows(accepted, F.col("load_ord"), location=name == "weekly")
+            rows = part if rows is None else rows.unionByName(part)
+            for table, function in derived.items():
+                self._write(function(judged), batch, "derived", table)
+        self._write(upsert_dimension(before.info, rows), batch, "hospital_info")
+        self._write(self._load_records(outcomes, todo, before.info).coalesce(1), batch, "loads")
+
+    def _write_rejects(self, judged: DataFrame, batch: str, feed: str) -> None:
+        part = F.floor(F.col("line_no") / REJECT_LINES)
+        (judged.where(F.col("reject_reason").isNotNull())
+         .select("feed_file", "line_no", *[c.alias(h) for h, c in _reject_columns(feed).items()], "reject_reason")
+         .repartition("feed_file", part).sortWithinPartitions("feed_file", "line_no")
+         .write.partitionBy("feed_file").options(**CSV_OPTIONS)
+         .csv(self.path("rejects", feed, f"batch={batch}")))
+
+    def _load_records(self, outcomes: dict[str, DataFrame], todo: DataFrame, info: DataFrame) -> DataFrame:
+        """Counts of each file. A hospital is new in the first file, in load
+        order, that has an accepted line of it."""
         lines = None
-        for feed, out in stored.items():
-            part = out.select(LOAD, F.lit(feed).alias("feed"), "received_at", "hospital_pk",
-                              "reject_reason", "load_ord")
+        for judged in outcomes.values():
+            part = judged.select(file_of(F.col("load_ord")).alias("file_rank"), "hospital_pk",
+                                 F.col("reject_reason").isNull().alias("accepted"))
             lines = part if lines is None else lines.unionByName(part)
-        counts = lines.groupBy(LOAD, "feed").agg(
-            F.min("received_at").alias("received_at"),
-            F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-            F.min(file_of(F.col("load_ord"))).alias("rank"))
-        firsts = (lines.where(F.col("reject_reason").isNull()).groupBy("hospital_pk")
-                  .agg(F.min("load_ord").alias("o"))
-                  .join(prior_info.select("hospital_pk"), "hospital_pk", "left_anti")
-                  .groupBy(file_of(F.col("o")).alias("rank"))
-                  .agg(F.count(F.lit(1)).alias("new_hospitals")))
-        return (counts.join(firsts, "rank", "left")
-                .select(LOAD, "feed", "received_at", "accepted", "rejected",
-                        F.coalesce("new_hospitals", F.lit(0)).cast("bigint").alias("new_hospitals")))
+        counts = lines.groupBy("file_rank").agg(F.count_if("accepted").alias("accepted"),
+                                                F.count_if(~F.col("accepted")).alias("rejected"))
+        new = (lines.where("accepted").groupBy("hospital_pk").agg(F.min("file_rank").alias("file_rank"))
+               .join(info.select("hospital_pk"), "hospital_pk", "left_anti")
+               .groupBy("file_rank").agg(F.count(F.lit(1)).alias("new_hospitals")))
+        last = self.loads().agg(F.max("batch_no")).first()[0] or 0
+        return (todo.join(counts, "file_rank", "left").join(new, "file_rank", "left")
+                .select(F.lit(last + 1).cast("bigint").alias("batch_no"),
+                        F.col("file_rank").cast("bigint").alias("load_no"), *DELIVERY,
+                        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                          for c in ("accepted", "rejected", "new_hospitals")]))

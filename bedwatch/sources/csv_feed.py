@@ -6,16 +6,16 @@ origin: ``feed_file`` (base name), ``line_no`` (1-based, header excluded) and
 ``received_at`` (the file's modification time unless given).
 
 Files are read with ``multiLine`` so that quoted line breaks stay inside a
-cell; a file is then read by one task, which also keeps its lines in order.
-Line numbers come from each task's increasing row ids minus the file's first
-id, a per-file aggregate rather than a window over the file.
+cell; a file is then read by one task. Without it a large file is read in
+several splits. Either way a line's number is its place in its split after the
+lines of the splits before, from one row for each split.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from bedwatch.schemas import QUALITY_CSV_HEADERS, WEEKLY_FEED_COLUMNS
 
@@ -23,16 +23,21 @@ from bedwatch.schemas import QUALITY_CSV_HEADERS, WEEKLY_FEED_COLUMNS
 def _read(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
     return (spark.read.options(header=True, escape='"', multiLine=multiline,
                                inferSchema=False, mode="PERMISSIVE")
-            .csv(paths).select("*", "_metadata.file_path", "_metadata.file_modification_time"))
+            .csv(paths).select("*", "_metadata.file_path", "_metadata.file_block_start",
+                               "_metadata.file_modification_time"))
 
 
 def _with_origin(df: DataFrame, received_at: dt.datetime | None) -> DataFrame:
     df = df.withColumn("_row", F.monotonically_increasing_id())
-    first = df.groupBy("file_path").agg(F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = (df.groupBy("file_path", "file_block_start")
+              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))))
     arrival = F.lit(received_at) if received_at is not None else F.col("file_modification_time")
-    return (df.join(first, "file_path")
+    return (df.join(splits, ["file_path", "file_block_start"])
             .withColumn("feed_file", F.element_at(F.split("file_path", "/"), -1))
-            .withColumn("line_no", F.col("_row") - F.col("_first") + 1)
+            .withColumn("line_no", F.col("_row") - F.col("_first") + F.col("_before") + 1)
             .withColumn("received_at", arrival.cast("timestamp")))
 
 

@@ -8,24 +8,18 @@ file as its own load in arrival order.
 
 Exactly-once comes from the store, not from the stream: a micro-batch
 replayed after a restart finds its files already committed and skips them,
-and a file whose load was interrupted is loaded again over its own
-partitions. The stream checkpoint only saves re-reading committed files.
+and loads those anew whose batch was interrupted. The stream checkpoint only saves re-reading committed files.
 
-Running aggregates ("derived" tables) are kept per load as well: after each
-micro-batch the aggregates of its new loads are written to their own
-partitions, and the running result is the sum over committed loads. A replay
-rewrites the same partitions, so nothing is counted twice.
+Running aggregates ("derived" tables) are written and committed together with
+the batch they come from, and the running result is the sum over committed
+batches. So nothing is counted twice, and nothing is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from bedwatch.plans.store import LOAD, HospitalStore
-
-DerivedFn = Callable[[DataFrame], DataFrame]
+from bedwatch.plans.store import DerivedFn, HospitalStore
 
 
 class FeedStream:
@@ -49,16 +43,7 @@ class FeedStream:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if self.feed == "weekly":
-                loaded = self.store.load_feeds(weekly_feed=batch)
-            else:
-                loaded = self.store.load_feeds(quality_feed=batch, today=self.today)
-            names = [r[LOAD] for r in loaded.select(LOAD).collect()]
-            outcomes = self.store.outcomes(self.feed).where(F.col(LOAD).isin(names))
-            for table, fn in self.derived.items():
-                (fn(outcomes).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD)
-                 .parquet(self.store.path("derived", table)))
+            self.store.load_feeds(**{f"{self.feed}_feed": batch}, today=self.today, derived=self.derived)
         finally:
             batch.unpersist()
 
@@ -73,33 +58,29 @@ class FeedStream:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def derived_table(self, table: str) -> DataFrame:
-        """Partial aggregates of a derived table over committed loads."""
-        committed = self.store.committed_loads()
-        return (self.spark.read.parquet(self.store.path("derived", table))
-                .where(F.col(LOAD).isin(committed)))
-
 
 def state_covid_partials(outcomes: DataFrame) -> DataFrame:
-    """Per load, state (trailing spaces removed) and week: COVID sum and
+    """Per state (trailing spaces removed) and week: COVID sum and
     accepted lines of the accepted weekly lines."""
     acc = outcomes.where(F.col("reject_reason").isNull())
-    return acc.groupBy(LOAD, F.rtrim("state").alias("state"), "collection_week").agg(
+    return acc.groupBy(F.rtrim("state").alias("state"), "collection_week").agg(
         F.sum("inpatient_beds_used_covid_7_day_avg").alias("total_covid"),
         F.count(F.lit(1)).alias("accepted_lines"))
 
 
 def state_covid_totals(partials: DataFrame) -> DataFrame:
-    """Running totals from per-load partials (null when every value is null)."""
+    """Running totals from partials (null when every value is null)."""
     return partials.groupBy("state", "collection_week").agg(
         F.sum("total_covid").cast("decimal(38,6)").alias("total_covid"),
         F.sum("accepted_lines").cast("bigint").alias("accepted_lines"))
 
 
 def rejects_by_day_partials(outcomes: DataFrame) -> DataFrame:
-    """Per load, arrival day (UTC) and reason: rejected lines."""
+    """Per arrival day (UTC, whatever the session's time zone) and reason:
+    rejected lines."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
     rej = outcomes.where(F.col("reject_reason").isNotNull())
-    return rej.groupBy(LOAD, F.to_date("received_at").alias("arrival_day"), "reject_reason").agg(
+    return rej.groupBy(utc_day.alias("arrival_day"), "reject_reason").agg(
         F.count(F.lit(1)).alias("lines"))
 
 

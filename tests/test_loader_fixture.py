@@ -13,9 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedwatch.plans.store import HospitalStore
-from bedwatch.schemas import INFO_SCHEMA, MEASURES, QUALITY_SCHEMA, WEEKLY_SCHEMA
+from bedwatch.schemas import MEASURES
 from bedwatch.sources.csv_feed import read_quality_csv, read_weekly_csv
-from bedwatch.sources.tables import Warehouse
 
 QUALITY_CSV = "\n".join([
     "Facility ID,Facility Name,Address,City,State,ZIP Code,Hospital Type,Hospital Ownership,"
@@ -55,10 +54,7 @@ def loaded(spark):
         f.write(QUALITY_CSV)
     with open(wpath, "w") as f:
         f.write(WEEKLY_HEADER + "\n" + WEEKLY_ROWS)
-    empty = Warehouse(spark.createDataFrame([], INFO_SCHEMA), spark.createDataFrame([], WEEKLY_SCHEMA),
-                      spark.createDataFrame([], QUALITY_SCHEMA))
     store = HospitalStore(spark, os.path.join(folder, "warehouse"))
-    store.import_base(empty)
     qfeed = read_quality_csv(spark, qpath, "2022-01-01", received_at=dt.datetime(2022, 1, 2))
     wfeed = read_weekly_csv(spark, wpath, received_at=dt.datetime(2022, 9, 30))
     qcounts = store.load_quality(qfeed).collect()
@@ -116,5 +112,6 @@ def test_rejects_written_as_csv(loaded, spark):
     rows = {r["Facility Name"]: r for r in rej.collect()}
     assert set(rows) == {"Gamma", "Delta", "Alpha Again"}
     assert rows["Delta"]["reject_reason"] == "bad_boolean"
+    (batch,) = os.listdir(os.path.join(folder, "warehouse", "rejects", "quality"))
     assert os.path.isdir(os.path.join(folder, "warehouse", "rejects", "quality",
-                                      "feed_file=quality.csv"))
+                                      batch, "feed_file=quality.csv"))

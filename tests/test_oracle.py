@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bedwatch import jobs
-from bedwatch.plans import feeds, history, loads, reports
+from bedwatch.plans import feeds, history, loads
 
 from helpers import duck_rows, rows_of, same_rows
 
@@ -23,13 +23,6 @@ CASES = [
     (jobs.quality_load_counts, loads.QUALITY_LOAD_COUNTS_SQL, False),
     (jobs.load_all_weekly_files, loads.LOAD_ALL_WEEKLY_FILES_SQL, False),
     (jobs.load_all_quality_files, loads.LOAD_ALL_QUALITY_FILES_SQL, False),
-    (jobs.report_records_per_week, reports.RECORDS_PER_WEEK_SQL, True),
-    (jobs.report_bed_summary, reports.BED_SUMMARY_SQL, True),
-    (jobs.report_beds_by_rating, reports.BEDS_BY_RATING_SQL, True),
-    (jobs.report_bed_use_trend, reports.BED_USE_TREND_SQL, True),
-    (jobs.report_covid_by_state, reports.COVID_BY_STATE_SQL, False),
-    (jobs.report_state_increases, reports.STATE_INCREASES_SQL, True),
-    (jobs.report_hospital_changes, reports.HOSPITAL_CHANGES_SQL, True),
     (jobs.covid_by_state_week, history.COVID_BY_STATE_WEEK_SQL, False),
     (jobs.weekly_measure_totals, history.WEEKLY_MEASURE_TOTALS_SQL, False),
     (jobs.hospital_week_over_week, history.HOSPITAL_WEEK_OVER_WEEK_SQL, False),

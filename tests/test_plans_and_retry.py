@@ -22,7 +22,7 @@ def test_reports_stay_in_the_jvm_and_push_filters(spark, sf001):
                 jobs.report_bed_summary, jobs.report_covid_by_state):
         plan = _plan(job(spark, sf001, "2021-06-30"))
         assert "PythonEval" not in plan and "ArrowEval" not in plan
-        assert "PushedFilters: [IsNotNull(collection_week)" in plan or "collection_week" in plan
+        assert "PushedFilters: [IsNotNull(collection_week)" in plan
 
 
 def test_top_k_reports_use_take_ordered(spark, sf001):
@@ -66,12 +66,10 @@ def test_interrupted_backfill_resumes_to_the_same_tables(spark, sf001, monkeypat
     feed = capacity_feed(spark, sf001)
     base = Warehouse.read(spark, sf001)
 
-    clean = HospitalStore(spark, str(tmp_path / "clean"))
-    clean.import_base(base)
+    clean = HospitalStore(spark, str(tmp_path / "clean"), base)
     clean.load_weekly(feed)
 
-    broken = HospitalStore(spark, str(tmp_path / "broken"))
-    broken.import_base(base)
+    broken = HospitalStore(spark, str(tmp_path / "broken"), base)
     arrival = file_arrival(feed)
     first_files = [r[0] for r in arrival.where("file_rank <= 20").select("feed_file").collect()]
     broken.load_weekly(feed.where(F.col("feed_file").isin(first_files)))
