@@ -99,7 +99,7 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS)
                 for c in ("signature_u", "signature_v"))
         near = pa.array((a == b).mean(axis=1) >= LEAST_ESTIMATE)
-        yield batch.select(["u", "v", "to_hub"]).filter(near)
+        yield batch.select(["u", "v", "hub"]).filter(near)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +114,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _candidate_pairs(nodes: DataFrame, neighbours: int, group: int) -> DataFrame:
     """Pairs of texts that share a band key, a bounded number for each text,
-    and whether ``v`` is the hub of a bucket with ``u``.
+    and which of the two is the ``hub`` of a bucket with both, if one is.
 
     In a bucket every text meets the hub: the text whose buckets hold most
     texts over all bands, which is the one that the others were made from. It
@@ -130,15 +130,15 @@ def _candidate_pairs(nodes: DataFrame, neighbours: int, group: int) -> DataFrame
     hubs = (members.join(reach, "node").groupBy("key")
             .agg(F.max(F.struct("reach", "node")).alias("hub")).select("key", "hub.node"))
     to_hub = attach(members.select("key", F.col("node").alias("u")),
-                    hubs.withColumnRenamed("node", "v"), "key", "u").select("u", "v", F.lit(True).alias("to_hub"))
+                    hubs.withColumnRenamed("node", "v"), "key", "u").select("u", "v", F.col("v").alias("hub"))
     before = Window.partitionBy("key", "part").orderBy("order").rowsBetween(-neighbours, -1)
     dealt = members.withColumns({
         "order": F.xxhash64("node", "key"),
         "part": F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / group))})
     near = (dealt.select(F.col("node").alias("u"), F.collect_list("node").over(before).alias("met"))
-            .select("u", F.explode("met").alias("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), F.lit(False).alias("to_hub")))
-    return to_hub.unionByName(near).where(F.col("u") != F.col("v")).distinct()
+            .select("u", F.explode("met").alias("v"), F.lit(None).cast("binary").alias("hub")))
+    return (to_hub.unionByName(near).where(F.col("u") != F.col("v"))
+            .groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(F.max("hub").alias("hub")))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -146,18 +146,19 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("u", "v"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_u", "set_v"))
-    return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
+    return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v", "hub")
 
 
 def _unsettled(pairs: DataFrame, hub_links: DataFrame) -> DataFrame:
     """The pairs that links to a common hub don't join already."""
-    hubs = staged(hub_links.groupBy("u").agg(F.min("v").alias("hub")), "hubs")
+    node = F.when(F.col("u") == F.col("hub"), F.col("v")).otherwise(F.col("u"))
+    hubs = staged(hub_links.groupBy(node.alias("node")).agg(F.min("hub").alias("hub")), "hubs")
     for side in ("u", "v"):
-        pairs = pairs.join(hubs.select(F.col("u").alias(side), F.col("hub").alias(f"hub_{side}")), side, "left")
-    return pairs.where(~(F.coalesce("hub_u", "u") == F.coalesce("hub_v", "v"))).select("u", "v")
+        pairs = pairs.join(hubs.select(F.col("node").alias(side), F.col("hub").alias(f"hub_{side}")), side, "left")
+    return pairs.where(F.coalesce("hub_u", "u") != F.coalesce("hub_v", "v")).select("u", "v", "hub")
 
 
-def near_copies(docs: DataFrame, neighbours: int = 3, group: int = 64) -> DataFrame:
+def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFrame:
     """Group documents that share at least 0.8 of their five-word shingles.
 
     Texts with the same words are one node. Nodes get ProbMinHash signatures
@@ -186,14 +187,14 @@ def near_copies(docs: DataFrame, neighbours: int = 3, group: int = 64) -> DataFr
     pairs = _candidate_pairs(nodes.select("node", "bands"), neighbours, group)
     for side in ("u", "v"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = staged(pairs.mapInArrow(_estimate, "u binary, v binary, to_hub boolean"), "pairs")
+    pairs = staged(pairs.mapInArrow(_estimate, "u binary, v binary, hub binary"), "pairs")
 
     wanted = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
     texts = nodes.join(wanted, "node").select("at.id", "at.version", "node").hint("shuffle_hash")
     sets = staged(docs.select(a_doc, "version", "text").join(texts, ["id", "version"]).select("node", "text")
                   .mapInArrow(_shingle_sets, "node binary, shingles array<bigint>"), "shingles")
-    hub_links = staged(_verified(pairs.where("to_hub"), sets), "hub-links")
-    links = hub_links.unionByName(_verified(_unsettled(pairs.where(~F.col("to_hub")), hub_links), sets))
+    hub_links = staged(_verified(pairs.where("hub is not null"), sets), "hub-links")
+    links = hub_links.unionByName(_verified(_unsettled(pairs.where("hub is null"), hub_links), sets))
 
     groups = connected_components(links)
     named = nodes.select("node", "least_id", "n_rows").join(groups, "node", "left").withColumn(
