@@ -99,7 +99,7 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS)
                 for c in ("signature_u", "signature_v"))
         near = pa.array((a == b).mean(axis=1) >= LEAST_ESTIMATE)
-        yield batch.select(["u", "v", "hub"]).filter(near)
+        yield batch.select(["u", "v"]).filter(near)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,50 +112,47 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["node", "shingles"])
 
 
-def _candidate_pairs(nodes: DataFrame, neighbours: int, group: int) -> DataFrame:
-    """Pairs of texts that share a band key, a bounded number for each text,
-    and which of the two is the ``hub`` of a bucket with both, if one is.
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return (pairs.where(F.col("u") != F.col("v"))
+            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
 
-    In a bucket every text meets the hub: the text whose buckets hold most
-    texts over all bands, which is the one that the others were made from. It
-    also meets the ``neighbours`` texts before it, in an order that differs
-    from band to band; large buckets are dealt into groups of about ``group``
-    for that. So small buckets are compared in full and large ones in
-    proportion to their size.
-    """
-    rows = nodes.select("node", F.explode("bands").alias("key"))
-    sizes = staged(rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "buckets")
-    members = staged(rows.join(sizes, "key"), "members")
-    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+
+def _hub_pairs(members: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each text of a bucket with the hub of that bucket: the text whose
+    buckets hold most texts over all bands, which is the one that the others
+    were made from."""
     hubs = (members.join(reach, "node").groupBy("key")
-            .agg(F.max(F.struct("reach", "node")).alias("hub")).select("key", "hub.node"))
-    to_hub = attach(members.select("key", F.col("node").alias("u")),
-                    hubs.withColumnRenamed("node", "v"), "key", "u").select("u", "v", F.col("v").alias("hub"))
-    before = Window.partitionBy("key", "part").orderBy("order").rowsBetween(-neighbours, -1)
-    dealt = members.withColumns({
-        "order": F.xxhash64("node", "key"),
-        "part": F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / group))})
-    near = (dealt.select(F.col("node").alias("u"), F.collect_list("node").over(before).alias("met"))
-            .select("u", F.explode("met").alias("v"), F.lit(None).cast("binary").alias("hub")))
-    return (to_hub.unionByName(near).where(F.col("u") != F.col("v"))
-            .groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(F.max("hub").alias("hub")))
+            .agg(F.max(F.struct("reach", "node")).alias("hub")).select("key", F.col("hub.node").alias("v")))
+    return _distinct_pairs(attach(members.select("key", F.col("node").alias("u")), hubs, "key", "u"))
+
 
+def _neighbour_pairs(members: DataFrame, groups: DataFrame, neighbours: int, group: int) -> DataFrame:
+    """Each text of a bucket with those of the ``neighbours`` texts before it
+    that ``groups`` does not join to it already.
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+    The order differs from band to band. Large buckets are dealt into parts of
+    about ``group`` texts, so that pairs grow in proportion to a bucket's size.
+    """
+    before = Window.partitionBy("key", "part").orderBy("order").rowsBetween(-neighbours, -1)
+    dealt = members.join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"),
+        F.xxhash64("node", "key").alias("order"),
+        F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / group)).alias("part"))
+    met = dealt.withColumn("met", F.collect_list(F.struct("node", "component")).over(before))
+    apart = F.filter("met", lambda other: other.component != F.col("component"))
+    return _distinct_pairs(met.select(F.col("node").alias("u"), F.explode(apart.getField("node")).alias("v")))
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose signatures look alike and whose shingle sets are
+    similar enough."""
+    for side in ("u", "v"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+    pairs = staged(pairs.mapInArrow(_estimate, "u binary, v binary"), "pairs")
     for side in ("u", "v"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_u", "set_v"))
-    return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v", "hub")
-
-
-def _unsettled(pairs: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The pairs that links to a common hub don't join already."""
-    node = F.when(F.col("u") == F.col("hub"), F.col("v")).otherwise(F.col("u"))
-    hubs = staged(hub_links.groupBy(node.alias("node")).agg(F.min("hub").alias("hub")), "hubs")
-    for side in ("u", "v"):
-        pairs = pairs.join(hubs.select(F.col("node").alias(side), F.col("hub").alias(f"hub_{side}")), side, "left")
-    return pairs.where(F.coalesce("hub_u", "u") != F.coalesce("hub_v", "v")).select("u", "v", "hub")
+    return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
 
 
 def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFrame:
@@ -163,11 +160,11 @@ def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFr
 
     Texts with the same words are one node. Nodes get ProbMinHash signatures
     of their shingles, weighted by ``1 + log(count)``. Nodes that agree in all
-    registers of one of 32 bands are candidates (see ``_candidate_pairs``);
-    those whose signatures look alike are verified on their full shingle sets,
-    first with the hubs and then with each other, unless a hub joins them
-    already. Verified links are joined to groups, which name the smallest id
-    in them.
+    registers of one of 32 bands share a bucket. Each first meets the hub of
+    its buckets; then it meets neighbours in them, but none that links to hubs
+    join to it already. Pairs whose signatures look alike are verified on their
+    full shingle sets. Verified links are joined to groups, which name the
+    smallest id in them.
 
     Returns for each row ``doc_id``, ``group_id``, ``group_size`` (rows) and
     ``kept``, true for the smallest id of the group. A text without words is a
@@ -184,19 +181,18 @@ def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFr
         F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n_rows"),
         F.min(F.struct(a_doc, "version")).alias("at")), "texts")
 
-    pairs = _candidate_pairs(nodes.select("node", "bands"), neighbours, group)
-    for side in ("u", "v"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = staged(pairs.mapInArrow(_estimate, "u binary, v binary, hub binary"), "pairs")
-
-    wanted = pairs.select(F.col("u").alias("node")).unionByName(pairs.select(F.col("v").alias("node"))).distinct()
-    texts = nodes.join(wanted, "node").select("at.id", "at.version", "node").hint("shuffle_hash")
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    sizes = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "buckets")
+    members = staged(keys.join(sizes, "key"), "members")
+    reach = staged(members.groupBy("node").agg(F.sum("size").alias("reach")), "reach")
+    texts = nodes.join(reach, "node").select("at.id", "at.version", "node").hint("shuffle_hash")
     sets = staged(docs.select(a_doc, "version", "text").join(texts, ["id", "version"]).select("node", "text")
                   .mapInArrow(_shingle_sets, "node binary, shingles array<bigint>"), "shingles")
-    hub_links = staged(_verified(pairs.where("hub is not null"), sets), "hub-links")
-    links = hub_links.unionByName(_verified(_unsettled(pairs.where("hub is null"), hub_links), sets))
 
-    groups = connected_components(links)
+    around_hubs = staged(connected_components(_links(_hub_pairs(members, reach), nodes, sets)), "hub-groups")
+    others = _links(_neighbour_pairs(members, around_hubs, neighbours, group), nodes, sets)
+    groups = connected_components(
+        others.unionByName(around_hubs.select(F.col("node").alias("u"), F.col("component").alias("v"))))
     named = nodes.select("node", "least_id", "n_rows").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     totals = named.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("n_rows").alias("group_size"))
