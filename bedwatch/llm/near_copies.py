@@ -99,7 +99,7 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS)
                 for c in ("signature_u", "signature_v"))
         near = pa.array((a == b).mean(axis=1) >= LEAST_ESTIMATE)
-        yield batch.select(["u", "v"]).filter(near)
+        yield batch.select(["u", "v", "reach"]).filter(near)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,18 +112,24 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["node", "shingles"])
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return (pairs.where(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+def _hub_pairs(members: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each text ``u`` of a bucket with the hub ``v`` of that bucket and the
+    hub's reach. The hub is the text whose buckets hold most texts over all
+    bands, which is the one that the others were made from."""
+    hubs = (members.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node")).alias("hub"))
+            .select("key", F.col("hub.node").alias("v"), "hub.reach"))
+    met = attach(members.select("key", F.col("node").alias("u")), hubs, "key", "u")
+    return met.where(F.col("u") != F.col("v")).select("u", "v", "reach").distinct()
 
 
-def _hub_pairs(members: DataFrame, reach: DataFrame) -> DataFrame:
-    """Each text of a bucket with the hub of that bucket: the text whose
-    buckets hold most texts over all bands, which is the one that the others
-    were made from."""
-    hubs = (members.join(reach, "node").groupBy("key")
-            .agg(F.max(F.struct("reach", "node")).alias("hub")).select("key", F.col("hub.node").alias("v")))
-    return _distinct_pairs(attach(members.select("key", F.col("node").alias("u")), hubs, "key", "u"))
+def _around_hubs(hub_links: DataFrame) -> DataFrame:
+    """For each text with a link to a hub, the one of largest reach. A hub
+    that links to a larger one hands its texts on to it."""
+    largest = staged(hub_links.groupBy(F.col("u").alias("node")).agg(F.max(F.struct("reach", "v")).alias("hub"))
+                     .select("node", F.col("hub.v").alias("hub")), "hubs")
+    onward = attach(largest, largest.select(F.col("node").alias("hub"), F.col("hub").alias("next")), "hub", "node")
+    return (largest.join(onward.select("node", "next"), "node", "left")
+            .select("node", F.coalesce("next", "hub").alias("component")))
 
 
 def _neighbour_pairs(members: DataFrame, groups: DataFrame, neighbours: int, group: int) -> DataFrame:
@@ -140,7 +146,9 @@ def _neighbour_pairs(members: DataFrame, groups: DataFrame, neighbours: int, gro
         F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / group)).alias("part"))
     met = dealt.withColumn("met", F.collect_list(F.struct("node", "component")).over(before))
     apart = F.filter("met", lambda other: other.component != F.col("component"))
-    return _distinct_pairs(met.select(F.col("node").alias("u"), F.explode(apart.getField("node")).alias("v")))
+    pairs = met.select(F.col("node").alias("u"), F.explode(apart.getField("node")).alias("v"))
+    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"),
+                        F.lit(0).cast("long").alias("reach")).distinct()
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,11 +156,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     similar enough."""
     for side in ("u", "v"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = staged(pairs.mapInArrow(_estimate, "u binary, v binary"), "pairs")
+    pairs = staged(pairs.mapInArrow(_estimate, "u binary, v binary, reach long"), "pairs")
     for side in ("u", "v"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_u", "set_v"))
-    return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v")
+    return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v", "reach")
 
 
 def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFrame:
@@ -189,10 +197,9 @@ def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFr
     sets = staged(docs.select(a_doc, "version", "text").join(texts, ["id", "version"]).select("node", "text")
                   .mapInArrow(_shingle_sets, "node binary, shingles array<bigint>"), "shingles")
 
-    around_hubs = staged(connected_components(_links(_hub_pairs(members, reach), nodes, sets)), "hub-groups")
-    others = _links(_neighbour_pairs(members, around_hubs, neighbours, group), nodes, sets)
-    groups = connected_components(
-        others.unionByName(around_hubs.select(F.col("node").alias("u"), F.col("component").alias("v"))))
+    hub_links = staged(_links(_hub_pairs(members, reach), nodes, sets), "hub-links")
+    others = _links(_neighbour_pairs(members, _around_hubs(hub_links), neighbours, group), nodes, sets)
+    groups = connected_components(hub_links.unionByName(others))
     named = nodes.select("node", "least_id", "n_rows").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     totals = named.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("n_rows").alias("group_size"))
