@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from bedwatch.operators.periods import as_date
 from bedwatch.operators.periods import current_and_previous_week as _week_pair
 from bedwatch.operators.topk import top_k_per_group
-from bedwatch.plans import audits, feeds, history, loads, models, reports, trace
+from bedwatch.plans import audits, feeds, history, loads, models, reports, revisions, trace
 from bedwatch.plans.dimension_history import change_history
 from bedwatch.plans.store import HospitalStore
 from bedwatch.schemas import DUPLICATE_EXISTING, DUPLICATE_IN_BATCH
@@ -329,6 +329,21 @@ def weekly_feed_resend_diff(spark, folder):
     return trace.resend_diff(capacity_feed(spark, folder), read_table(spark, folder, "capacity_resends"))
 
 
+def reporting_delay_triangle(spark, folder):
+    """How complete each week's figures were after each delay of reports."""
+    return revisions.reporting_delays(_weekly_outcomes(spark, folder))
+
+
+def apply_late_corrections(spark, folder):
+    """Write a weekly history in which the newest valid version of each
+    hospital week counts, below the shared folder; return what was written."""
+    corrected = revisions.newest_versions(
+        _tables(spark, folder).weekly, capacity_feed(spark, folder), read_table(spark, folder, "capacity_resends"))
+    path = f"{shared_dir(spark)}/bedwatch/corrected-{uuid.uuid4().hex[:12]}/hospital_weekly"
+    corrected.write.parquet(path)
+    return spark.read.schema(corrected.schema).parquet(path)
+
+
 def hospital_week_panel(spark, folder):
     """Every stored hospital week with attributes, rating and week before."""
     t = _tables(spark, folder)
