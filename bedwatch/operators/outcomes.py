@@ -61,6 +61,11 @@ def file_of(load_ord: Column) -> Column:
     return F.shiftright(load_ord, LINE_BITS)
 
 
+def line_of(load_ord: Column) -> Column:
+    """The line number packed in a load order."""
+    return load_ord.bitwiseAND(F.lit((1 << LINE_BITS) - 1))
+
+
 def first_valid_per_key(lines: DataFrame, keys: Sequence[str],
                         reason_col: str = "row_reason") -> DataFrame:
     """One row per key among lines that pass the row rules: ``first_ord`` (load

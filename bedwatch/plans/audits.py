@@ -26,22 +26,18 @@ def orphan_fact_audit(weekly: DataFrame, quality: DataFrame, info: DataFrame) ->
 
 def _rule_counts(df: DataFrame, table: str, keys: list[str],
                  rules: list[tuple[str, Column]]) -> DataFrame:
-    """Violations per rule in one pass; ``duplicate_key`` counts rows beyond
-    the first per complete key."""
+    """Violations per rule, from one grouping by key; ``duplicate_key`` counts
+    rows beyond the first per complete key."""
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    key_rows = (df.where(complete).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("v")))
-    others = df.agg(*[F.count_if(F.coalesce(broken, F.lit(False))).alias(name)
-                      for name, broken in rules])
-    parts = [key_rows.select(F.lit("duplicate_key").alias("rule"), F.col("v").alias("violations"))]
-    parts += [others.select(F.lit(name).alias("rule"), F.col(name).alias("violations"))
-              for name, _ in rules]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(table).alias("table_name"), "rule", "violations")
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    *[F.count_if(broken).alias(name) for name, broken in rules])
+    counts = {"duplicate_key": F.when(complete, F.col("n") - 1), **{name: F.col(name) for name, _ in rules}}
+    totals = per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()])
+    pairs = [part for name in counts for part in (F.lit(name), F.col(name))]
+    return (totals.select(F.stack(F.lit(len(counts)), *pairs).alias("rule", "violations"))
+            .select(F.lit(table).alias("table_name"), "rule", "violations"))
 
 
 def stored_constraint_audit(info: DataFrame, weekly: DataFrame, quality: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from bedwatch.functions.cleaning import parse_feed_date, point_parts
-from bedwatch.operators.outcomes import file_arrival, first_valid_per_key, with_load_order
+from bedwatch.operators.outcomes import file_arrival, file_of, first_valid_per_key, line_of, with_load_order
 from bedwatch.operators.rows import (
     prepare_quality_lines, prepare_weekly_lines, text_name)
 from bedwatch.schemas import MEASURES, WEEKLY_FEED_COLUMNS
@@ -119,33 +119,30 @@ def _valid_weekly_lines(feed: DataFrame) -> DataFrame:
 def first_valid_line_per_key(feed: DataFrame) -> DataFrame:
     """Per weekly key: the first valid line in load order and the number of
     valid lines (stored history ignored)."""
-    lines = with_load_order(prepare_weekly_lines(feed), file_arrival(feed))
-    firsts = first_valid_per_key(lines, WEEKLY_KEYS)
-    # The first line's file and number are recovered by joining its load
-    # order back to the lines: one row per key on the right side.
-    origin = lines.select("load_ord", "feed_file", "line_no")
-    return (firsts.join(origin, firsts["first_ord"] == origin["load_ord"], "inner")
-            .select("hospital_pk", "collection_week", "feed_file", "line_no", "valid_lines"))
+    files = file_arrival(feed)
+    firsts = first_valid_per_key(with_load_order(prepare_weekly_lines(feed), files), WEEKLY_KEYS)
+    return (firsts.withColumn("file_rank", file_of(F.col("first_ord")))
+            .join(files.select(F.col("file_rank").cast("bigint"), "feed_file"), "file_rank")
+            .select("hospital_pk", "collection_week", "feed_file",
+                    line_of(F.col("first_ord")).alias("line_no"), "valid_lines"))
 
 
 def duplicate_submissions(feed: DataFrame) -> DataFrame:
     """Weekly keys sent on two or more valid lines: lines, files and distinct
     versions of the eight measures (nulls equal).
 
-    Grouping by the measures themselves makes null equal null and needs no
-    hashing; every step is a partial aggregate, so repeated lines and the hot
-    key collapse map-side.
+    Lines are first reduced to one row for each key, version and file, where
+    null equals null. Every step is a partial aggregate, so repeated lines and
+    a hot key collapse before they are shuffled.
     """
     lines = prepare_weekly_lines(feed)
     valid = F.col("row_reason").isNull()
-    per_version = (lines.groupBy(*WEEKLY_KEYS, *MEASURES).agg(F.count_if(valid).alias("n"))
-                   .where(F.col("n") > 0))
-    versions = per_version.groupBy(*WEEKLY_KEYS).agg(
-        F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("versions"))
-    files = lines.groupBy(*WEEKLY_KEYS).agg(
-        F.count_distinct(F.when(valid, F.col("feed_file"))).alias("files"))
-    return (versions.where(F.col("lines") >= 2).join(files, WEEKLY_KEYS, "inner")
-            .select(*WEEKLY_KEYS, "lines", "files", "versions"))
+    sent = (lines.groupBy(*WEEKLY_KEYS, *MEASURES, "feed_file").agg(F.count_if(valid).alias("n"))
+            .where(F.col("n") > 0))
+    return (sent.groupBy(*WEEKLY_KEYS)
+            .agg(F.sum("n").cast("bigint").alias("lines"), F.count_distinct("feed_file").alias("files"),
+                 F.count_distinct(F.struct(*MEASURES)).alias("versions"))
+            .where(F.col("lines") >= 2))
 
 
 def stored_key_collisions(feed: DataFrame, weekly: DataFrame) -> DataFrame:

@@ -73,18 +73,27 @@ def _week_pairs(weekly: DataFrame) -> DataFrame:
     return loaded_week_pairs(weekly).where(F.col("previous_week").isNotNull())
 
 
+def _with_week_before(values: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Add ``lw``, the hospital's value ``v`` in the loaded week before; leave
+    out rows of hospitals that have none there.
+
+    ``values`` has one row for each hospital and week. The window holds one
+    hospital's weeks, so its size is the number of loaded weeks at most.
+    """
+    weeks = Window.partitionBy("hospital_pk").orderBy(WEEK)
+    lagged = values.select("*", F.lag(WEEK).over(weeks).alias("last_reported"), F.lag("v").over(weeks).alias("lw"))
+    return (lagged.join(_week_pairs(weekly), WEEK)
+            .where(F.col("last_reported") == F.col("previous_week")).drop("last_reported"))
+
+
 def hospital_week_over_week(weekly: DataFrame) -> DataFrame:
     """Each hospital's COVID change between every loaded week and the loaded
     week before it, when both values are present."""
     values = (weekly.where(F.col(COVID).isNotNull())
               .groupBy("hospital_pk", WEEK).agg(F.max(COVID).alias("v")))
-    cur = values.join(_week_pairs(weekly), WEEK, "inner")
-    prev = values.select("hospital_pk", F.col(WEEK).alias("previous_week"),
-                         F.col("v").alias("covid_lw"))
-    return (cur.join(prev, ["hospital_pk", "previous_week"], "inner")
-            .select("hospital_pk", WEEK, "previous_week",
-                    F.col("v").alias("covid_ct"), "covid_lw",
-                    (F.col("v") - F.col("covid_lw")).cast("decimal(19,6)").alias("change")))
+    return _with_week_before(values, weekly).select(
+        "hospital_pk", WEEK, "previous_week", F.col("v").alias("covid_ct"), F.col("lw").alias("covid_lw"),
+        (F.col("v") - F.col("lw")).cast("decimal(19,6)").alias("change"))
 
 
 def state_increases_every_week(weekly: DataFrame, info: DataFrame) -> DataFrame:
@@ -106,10 +115,7 @@ def hospital_changes_every_week(weekly: DataFrame, info: DataFrame, k: int = 10)
     sums = (weekly.join(info.select("hospital_pk"), "hospital_pk", "left_semi")
             .groupBy("hospital_pk", WEEK).agg(F.sum(COVID).cast(SUM_DEC).alias("v"))
             .where(F.col("v").isNotNull()))
-    cur = sums.join(_week_pairs(weekly), WEEK, "inner")
-    prev = sums.select("hospital_pk", F.col(WEEK).alias("previous_week"), F.col("v").alias("lw"))
-    changes = (cur.join(prev, ["hospital_pk", "previous_week"], "inner")
-               .withColumn("diff", F.abs(F.col("v") - F.col("lw")).cast(SUM_DEC)))
+    changes = _with_week_before(sums, weekly).withColumn("diff", F.abs(F.col("v") - F.col("lw")).cast(SUM_DEC))
     top = top_k_per_group(changes, [WEEK], [F.col("diff").desc(), F.col("hospital_pk").asc()],
                           k, rank_col="change_rank", spread_by="hospital_pk")
     return (top.join(info.select("hospital_pk", "hospital_name", "address"), "hospital_pk")
@@ -132,18 +138,17 @@ def hospital_reporting_gaps(weekly: DataFrame) -> DataFrame:
 def hospital_activity_summary(weekly: DataFrame, info: DataFrame) -> DataFrame:
     """Per stored hospital: first and last week, weeks reported, peak COVID
     beds in use and the earliest week of that peak."""
+    # Of equal peaks the earliest week is the largest once its sign is turned.
+    beds_then_week = F.when(F.col(COVID).isNotNull(), F.struct(
+        F.col(COVID).alias("beds"), (-F.unix_date(WEEK)).alias("minus_day")))
     per = weekly.groupBy("hospital_pk").agg(
         F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week"),
-        F.count(F.lit(1)).alias("weeks_reported"), F.max(COVID).alias("peak_covid"))
-    peak_weeks = (weekly.select("hospital_pk", WEEK, COVID)
-                  .join(per.select("hospital_pk", "peak_covid"), "hospital_pk")
-                  .where(F.col(COVID) == F.col("peak_covid"))
-                  .groupBy("hospital_pk").agg(F.min(WEEK).alias("peak_week")))
-    return (info.select("hospital_pk")
-            .join(per, "hospital_pk", "left").join(peak_weeks, "hospital_pk", "left")
+        F.count(F.lit(1)).alias("weeks_reported"), F.max(beds_then_week).alias("peak"))
+    return (info.select("hospital_pk").join(per, "hospital_pk", "left")
             .select("hospital_pk", "first_week", "last_week",
                     F.coalesce("weeks_reported", F.lit(0)).cast("bigint").alias("weeks_reported"),
-                    F.col("peak_covid").cast("decimal(18,6)"), "peak_week"))
+                    F.col("peak.beds").cast("decimal(18,6)").alias("peak_covid"),
+                    F.date_from_unix_date(-F.col("peak.minus_day")).alias("peak_week")))
 
 
 def latest_rating_as_of(quality: DataFrame, as_of) -> DataFrame:
