@@ -344,6 +344,17 @@ def apply_late_corrections(spark, folder):
     return spark.read.schema(corrected.schema).parquet(path)
 
 
+def retract_weekly_file(spark, folder, feed_file=None):
+    """Write the warehouse as it would be had one weekly file never arrived,
+    with the lines that were rejected only because of it. Returns the hospital
+    weeks that change. The file defaults to the first one that was sent again.
+    """
+    feed = capacity_feed(spark, folder)
+    feed_file = feed_file or revisions.first_resent_file(feed)
+    new_store(spark, folder, "retraction").load_weekly(feed.where(~F.col("feed_file").eqNullSafe(F.lit(feed_file))))
+    return revisions.retracted_keys(feed, _tables(spark, folder).weekly, feed_file)
+
+
 def hospital_week_panel(spark, folder):
     """Every stored hospital week with attributes, rating and week before."""
     t = _tables(spark, folder)

@@ -1,9 +1,10 @@
-"""How weekly figures change after their first delivery."""
+"""How weekly figures change after their first delivery, and without one file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from bedwatch.operators.outcomes import file_arrival, file_of, line_of, with_load_order
 from bedwatch.operators.rows import prepare_weekly_lines
 from bedwatch.schemas import COVID, MEASURES
 
@@ -55,3 +56,33 @@ def newest_versions(weekly: DataFrame, *feeds: DataFrame) -> DataFrame:
         F.max(F.struct("origin", *MEASURES)).alias("newest"), F.count(F.lit(1)).alias("versions"))
     return newest.select(*KEYS, *(f"newest.{m}" for m in MEASURES),
                          "newest.origin.feed_file", "newest.origin.line_no", "versions")
+
+
+def first_resent_file(feed: DataFrame) -> str | None:
+    """The first weekly file by name that was also delivered as a ``-resend``
+    copy, if any (one value to Spark's driver)."""
+    names = feed.select("feed_file").distinct()
+    copies = names.where(F.col("feed_file").endswith("-resend.csv")).select(
+        F.regexp_replace("feed_file", "-resend\\.csv$", ".csv").alias("feed_file"))
+    return names.join(copies, "feed_file", "left_semi").agg(F.min("feed_file")).first()[0]
+
+
+def retracted_keys(feed: DataFrame, stored: DataFrame, feed_file: str | None) -> DataFrame:
+    """What changes in the weekly history if ``feed_file`` had never arrived.
+
+    One row for each hospital week accepted from that file: the accepted line,
+    and the line of another file that takes its place (null if there is none).
+    A key's line is its first valid one in load order, so both follow from two
+    minimums per key over one pass of the feed.
+    """
+    files = file_arrival(feed)
+    lines = with_load_order(prepare_weekly_lines(feed), files)
+    valid, gone = F.col("row_reason").isNull(), F.col("feed_file").eqNullSafe(F.lit(feed_file))
+    firsts = lines.groupBy(*KEYS).agg(F.min(F.when(valid & gone, F.col("load_ord"))).alias("old"),
+                                             F.min(F.when(valid & ~gone, F.col("load_ord"))).alias("new"))
+    accepted = firsts.where(F.col("old").isNotNull() & (F.col("new").isNull() | (F.col("old") < F.col("new"))))
+    names = files.select(F.col("file_rank").cast("bigint"), F.col("feed_file").alias("new_file"))
+    return (accepted.join(stored.select(*KEYS), list(KEYS), "left_anti")
+            .withColumn("file_rank", file_of(F.col("new"))).join(names, "file_rank", "left")
+            .select(*KEYS, line_of(F.col("old")).alias("retracted_line_no"), "new_file",
+                    line_of(F.col("new")).alias("new_line_no")))
