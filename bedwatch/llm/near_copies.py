@@ -7,18 +7,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from bedwatch.llm.components import connected_components
 from bedwatch.llm.shared import NO_ID, attach, staged
 from bedwatch.llm.word_hashes import Words, hash_words, mix, shingles
-from bedwatch.llm.word_ids import binary_rows, slices
+from bedwatch.llm.word_ids import binary_rows, ranges, slices
 
 SHINGLE, SIMILARITY = 5, 0.8
 REGISTERS, BANDS = 128, 32
 #: At a similarity of 0.8, signatures estimate it with a standard error of
 #: 0.035; pairs that seem less similar than this are not compared.
 LEAST_ESTIMATE = SIMILARITY - 0.125
+CELL_BITS = 18
+#: Keeps limits on counts of shingles from being missed by a rounding error.
+ROUNDING = 1e-6
 
 
 def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,22 +135,88 @@ def _around_hubs(hub_links: DataFrame) -> DataFrame:
             .select("node", F.coalesce("next", "hub").alias("component")))
 
 
-def _neighbour_pairs(members: DataFrame, groups: DataFrame, neighbours: int, group: int) -> DataFrame:
-    """Each text of a bucket with those of the ``neighbours`` texts before it
-    that ``groups`` does not join to it already.
+def _open_texts(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of buckets that ``groups`` leaves in several components. In a
+    bucket of two, one is the hub that the other has met."""
+    placed = members.where(F.col("size") > 2).join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+             .where(F.col("a") != F.col("b")).select("key"))
+    return placed.join(mixed, "key", "left_semi").select("node", "component").distinct()
 
-    The order differs from band to band. Large buckets are dealt into parts of
-    about ``group`` texts, so that pairs grow in proportion to a bucket's size.
+
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _cell_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each of 2 ** ``CELL_BITS``
+    cells, which tells common shingles from rare ones in bounded memory."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            totals += np.bincount(_cell(batch.column("shingles").flatten().to_numpy()), minlength=len(totals))
+        there = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(totals[there])], ["cell", "times"])
+
+    found = (sets.select("shingles").mapInArrow(count, "cell long, times long")
+             .groupBy("cell").agg(F.sum("times").alias("times")).toArrow())
+    totals = np.zeros(1 << CELL_BITS, np.int64)
+    totals[found.column("cell").to_numpy()] = found.column("times").to_numpy()
+    return totals
+
+
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, with their place in the order from
+    rare to common and the number of all its shingles.
+
+    Texts that are similar enough share one of these: without them, too few
+    are left. That holds for any order that is the same for all texts.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(_cell_counts(sets))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle = batch.column("shingles").flatten().to_numpy()
+            sizes = np.diff(batch.column("shingles").offsets.to_numpy())
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            shingle = shingle[np.lexsort((shingle, counts.value[_cell(shingle)], row))]
+            place = ranges(np.zeros(len(sizes), np.int64), sizes)
+            first = np.flatnonzero(place <= sizes[row] - np.ceil(SIMILARITY * sizes[row] - ROUNDING))
+            row = row[first]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(row)), batch.column("component").take(pa.array(row)),
+                 pa.array(shingle[first]), pa.array(place[first], pa.int32()), pa.array(sizes[row], pa.int32())],
+                ["node", "component", "shingle", "place", "size"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(
+        cut, "node binary, component binary, shingle long, place int, size int")
+
+
+def _remaining_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs of texts of different components that can be similar enough.
+
+    They share one of their rarest shingles, and from there on both have as
+    many shingles as they must have in common. The smaller text of a pair has
+    it early enough for a text of its own size. Most texts with a shingle may
+    be of one component; these meet the others but not each other.
     """
-    before = Window.partitionBy("key", "part").orderBy("order").rowsBetween(-neighbours, -1)
-    dealt = members.join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"),
-        F.xxhash64("node", "key").alias("order"),
-        F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / group)).alias("part"))
-    met = dealt.withColumn("met", F.collect_list(F.struct("node", "component")).over(before))
-    apart = F.filter("met", lambda other: other.component != F.col("component"))
-    pairs = met.select(F.col("node").alias("u"), F.explode(apart.getField("node")).alias("v"))
-    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"),
+    rare = staged(_rarest_shingles(sets), "rare-shingles")
+    largest = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
+               .where(F.col("parts") > 1).select("shingle", F.col("most.component").alias("largest")))
+    rare = staged(attach(rare, largest, "shingle", "node")
+                  .withColumn("inside", F.col("component") == F.col("largest")).drop("largest"), "shared-shingles")
+    share = SIMILARITY / (1 + SIMILARITY)  # of both sizes, that similar texts have in common
+    early = rare.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - ROUNDING)
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = early.select("shingle", F.explode(meets).alias("inside"), *[
+        F.col(c).alias(f"{c}_v") for c in ("node", "component", "place", "size")])
+    left = F.least(F.col("size") - F.col("place"), F.col("size_v") - F.col("place_v"))
+    pairs = rare.join(small, ["shingle", "inside"]).where(
+        (F.col("component") != F.col("component_v")) & (F.struct("size", "node") > F.struct("size_v", "node_v"))
+        & (left >= share * (F.col("size") + F.col("size_v")) - ROUNDING))
+    return pairs.select(F.col("node").alias("u"), F.col("node_v").alias("v"),
                         F.lit(0).cast("long").alias("reach")).distinct()
 
 
@@ -163,16 +232,16 @@ def _links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(common >= SIMILARITY * (F.size("set_u") + F.size("set_v") - common)).select("u", "v", "reach")
 
 
-def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFrame:
+def near_copies(docs: DataFrame) -> DataFrame:
     """Group documents that share at least 0.8 of their five-word shingles.
 
     Texts with the same words are one node. Nodes get ProbMinHash signatures
     of their shingles, weighted by ``1 + log(count)``. Nodes that agree in all
     registers of one of 32 bands share a bucket. Each first meets the hub of
-    its buckets; then it meets neighbours in them, but none that links to hubs
-    join to it already. Pairs whose signatures look alike are verified on their
-    full shingle sets. Verified links are joined to groups, which name the
-    smallest id in them.
+    its buckets. Texts of a bucket that links to hubs leave apart are then
+    joined on their rarest shingles, which finds all similar pairs among them.
+    Pairs whose signatures look alike are verified on their full shingle sets.
+    Verified links are joined to groups, which name the smallest id in them.
 
     Returns for each row ``doc_id``, ``group_id``, ``group_size`` (rows) and
     ``kept``, true for the smallest id of the group. A text without words is a
@@ -198,7 +267,8 @@ def near_copies(docs: DataFrame, neighbours: int = 2, group: int = 64) -> DataFr
                   .mapInArrow(_shingle_sets, "node binary, shingles array<bigint>"), "shingles")
 
     hub_links = staged(_links(_hub_pairs(members, reach), nodes, sets), "hub-links")
-    others = _links(_neighbour_pairs(members, _around_hubs(hub_links), neighbours, group), nodes, sets)
+    apart = staged(sets.join(_open_texts(members, _around_hubs(hub_links)), "node"), "apart")
+    others = _links(_remaining_pairs(apart), nodes, sets)
     groups = connected_components(hub_links.unionByName(others))
     named = nodes.select("node", "least_id", "n_rows").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -271,6 +271,22 @@ def test_near_copies_of_one_text_find_it_and_others_stay_apart(spark):
         (i, i if i >= 10_000 else 0) for i, _ in table}
 
 
+def test_near_copies_within_a_template_are_all_found(spark):
+    """Each page changes three words of a template, and no two pages change
+    more than one in the same place. Pages that put the same word there have a
+    similarity of 0.81, all others 0.77 at most."""
+    table, expected = [], set()
+    for a in range(13):
+        for b in range(13):
+            page = [f"word{i}" for i in range(200)]
+            for slot, word in ((a, f"pair{a}and{b // 2}"), (13 + b, f"b{a}and{b}"), (26 + (a + b) % 13, f"c{a}and{b}")):
+                page[4 + 5 * slot] = word
+            table.append((100 * a + b, " ".join(page)))
+            expected.add((100 * a + b, 100 * a + b - b % 2))
+    found = near_copies.near_copies(spark.createDataFrame(table, "doc_id long, text string"))
+    assert {(r.doc_id, r.group_id) for r in found.collect()} == expected
+
+
 def test_signatures_estimate_similarity():
     elements = np.arange(1500, dtype=np.uint64)
     both = np.concatenate([elements[:1000], elements[250:1250]])
