@@ -17,15 +17,15 @@ from bedwatch.llm.word_ids import binary_rows, ranges, slices
 SHINGLE, SIMILARITY = 5, 0.8
 REGISTERS, BANDS = 128, 32
 #: At a similarity of 0.8, signatures estimate it with a standard error of
-#: 0.035; pairs that seem less similar than this are not compared.
-LEAST_ESTIMATE = SIMILARITY - 0.125
+#: 0.035; pairs that seem less similar by five of these are not compared.
+LEAST_ESTIMATE = SIMILARITY - 0.18
 CELL_BITS = 18
 #: Keeps limits on counts of shingles from being missed by a rounding error.
 ROUNDING = 1e-6
 
 
-def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different shingles of each text, its row, and how often it occurs there.
+def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Different shingles of each text, and its row.
 
     A text of fewer words than a shingle has one, of all its words.
     """
@@ -42,7 +42,7 @@ def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, row = hashes[order], row[order]
     new = np.flatnonzero(np.concatenate(
         [np.ones(min(len(row), 1), bool), (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])]))
-    return hashes[new], row[new], np.diff(np.append(new, len(row)))
+    return hashes[new], row[new]
 
 
 def signatures(elements: np.ndarray, row: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
@@ -81,8 +81,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, size=4_000_000):
             words = hash_words(part.column("text"))
-            elements, row, times = text_shingles(words)
-            held = signatures(elements, row, 1 + np.log(times), part.num_rows)
+            elements, row = text_shingles(words)
+            held = signatures(elements, row, np.ones(len(elements)), part.num_rows)
             keys = np.broadcast_to(band, (part.num_rows, BANDS))
             for i in range(REGISTERS // BANDS):
                 keys = mix(keys + held[:, i * BANDS:(i + 1) * BANDS])
@@ -108,7 +108,7 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            elements, row, _ = text_shingles(hash_words(part.column("text")))
+            elements, row = text_shingles(hash_words(part.column("text")))
             offsets = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(elements.view(np.int64)))],
@@ -236,7 +236,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """Group documents that share at least 0.8 of their five-word shingles.
 
     Texts with the same words are one node. Nodes get ProbMinHash signatures
-    of their shingles, weighted by ``1 + log(count)``. Nodes that agree in all
+    of their different shingles, all of weight 1, so that these estimate the
+    similarity that is verified in the end. Nodes that agree in all
     registers of one of 32 bands share a bucket. Each first meets the hub of
     its buckets. Texts of a bucket that links to hubs leave apart are then
     joined on their rarest shingles, which finds all similar pairs among them.

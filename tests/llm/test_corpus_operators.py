@@ -287,6 +287,15 @@ def test_near_copies_within_a_template_are_all_found(spark):
     assert {(r.doc_id, r.group_id) for r in found.collect()} == expected
 
 
+def test_near_copies_may_repeat_a_passage(spark):
+    pick, table = random.Random(9), []
+    for i in range(0, 40, 2):
+        words = [f"w{pick.randrange(10 ** 6)}" for _ in range(200)]
+        table += [(i, " ".join(words)), (i + 1, " ".join(words + words[-70:] * 50))]
+    found = near_copies.near_copies(spark.createDataFrame(table, "doc_id long, text string"))
+    assert {(r.doc_id, r.group_id) for r in found.collect()} == {(i, i - i % 2) for i, _ in table}
+
+
 def test_signatures_estimate_similarity():
     elements = np.arange(1500, dtype=np.uint64)
     both = np.concatenate([elements[:1000], elements[250:1250]])
