@@ -121,6 +121,12 @@ def _candidates(docs: DataFrame, keys: Broadcast, window: int) -> DataFrame:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                        block_windows: int = 200_000) -> DataFrame:
+    """The result of ``contaminated_versions`` without the texts' hashes."""
+    return contaminated_versions(docs, benchmark, window, block_windows).drop("version")
+
+
+def contaminated_versions(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                          block_windows: int = 200_000) -> DataFrame:
     """The words of each document that lie in a passage of a benchmark item.
 
     A passage is any ``window`` words of an item in a row, or all words of a
@@ -132,8 +138,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ``block_windows`` different passages are handled in blocks of that size,
     so what travels to all tasks is bounded.
 
-    Returns for each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``
-    (words in passages), ``item_ids`` (items found, sorted as text) and
+    Returns for each row of ``docs``: ``doc_id``, ``version`` (a hash of the
+    text), ``n_words``, ``n_hit`` (words in passages), ``item_ids`` (items found, sorted as text) and
     ``contaminated``. A null text has no words, and a null item is skipped.
     """
     items = staged(benchmark_windows(benchmark, window), "benchmark-windows")
@@ -174,6 +180,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (rows.select("doc_id", "n_words", *key)
             .join(spans.join(found_items, ["_id", "version"]), ["_id", "version"], "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"),
+            .select("doc_id", "version", "n_words", n_hit.alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     (n_hit > 0).alias("contaminated")))

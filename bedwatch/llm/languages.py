@@ -213,15 +213,17 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.nd
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of every text, from the languages of its words.
 
-    Returns for each row ``doc_id``, ``lang_pred`` (the language with the
-    highest expected number of words), ``score`` (its share of the words, 0 to
-    1) and ``stretches``: where the language changes, as ``lang`` and
-    ``first_word``, counting what white space separates from 0. A text that is
-    null or has no letter is ``und`` with score 0. Languages come from the
-    texts that the model has learned, of which there must be one at least.
+    Returns for each row ``doc_id``, ``version`` (a hash of the text),
+    ``lang_pred`` (the language with the highest expected number of words),
+    ``score`` (its share of the words, 0 to 1) and ``stretches``: where the
+    language changes, as ``lang`` and ``first_word``, counting what white space
+    separates from 0. A text that is null or has no letter is ``und`` with
+    score 0. Languages come from the texts that the model has learned, of which
+    there must be one at least.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     if not model.languages:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+        return docs.select("doc_id", "version", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.array().cast("array<struct<lang:string,first_word:int>>").alias("stretches"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -230,8 +232,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for part in slices(batch, size=4_000_000):
                 names, score, stretches = label_texts(shared.value, part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(score.astype(float)), stretches],
-                    ["doc_id", "lang_pred", "score", "stretches"])
+                    [part.column("doc_id"), part.column("version"), pa.array(names, pa.string()),
+                     pa.array(score.astype(float)), stretches],
+                    ["doc_id", "version", "lang_pred", "score", "stretches"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        labelled, "doc_id long, lang_pred string, score double, stretches array<struct<lang:string,first_word:int>>")
+    return docs.mapInArrow(labelled, "doc_id long, version long, lang_pred string, score double, "
+                                     "stretches array<struct<lang:string,first_word:int>>")

@@ -244,20 +244,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Pairs whose signatures look alike are verified on their full shingle sets.
     Verified links are joined to groups, which name the smallest id in them.
 
-    Returns for each row ``doc_id``, ``group_id``, ``group_size`` (rows) and
-    ``kept``, true for the smallest id of the group. A text without words is a
+    Returns for each row ``doc_id``, ``version`` (a hash of the text),
+    ``group_id``, ``group_size`` (rows) and ``kept``, true for one text of the
+    group: that of the smallest id, and of these the one with the smallest
+    hash. Rows that repeat both share the verdict. A text without words is a
     group by itself. A null id is larger than all others; if a group has no
-    other, its ``group_id`` is null. Rows that repeat an id share its verdict.
+    other, its ``group_id`` is null.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     signed = staged(docs.mapInArrow(
         _sign, "doc_id long, version long, node binary, signature binary, bands array<bigint>"), "signatures")
     a_doc = F.coalesce("doc_id", F.lit(NO_ID)).alias("id")
-    rows = signed.select("doc_id", "node").where(F.col("node").isNotNull())
+    place = F.struct(F.isnull("doc_id").alias("no_id"), a_doc, "version")
+    rows = signed.select("doc_id", "version", "node").where(F.col("node").isNotNull())
     nodes = staged(signed.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.first("signature").alias("signature"), F.first("bands").alias("bands"),
-        F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n_rows"),
-        F.min(F.struct(a_doc, "version")).alias("at")), "texts")
+        F.count(F.lit(1)).alias("n_rows"), F.min(place).alias("at")), "texts")
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     sizes = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "buckets")
@@ -271,12 +273,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     apart = staged(sets.join(_open_texts(members, _around_hubs(hub_links)), "node"), "apart")
     others = _links(_remaining_pairs(apart), nodes, sets)
     groups = connected_components(hub_links.unionByName(others))
-    named = nodes.select("node", "least_id", "n_rows").join(groups, "node", "left").withColumn(
+    named = nodes.select("node", "at", "n_rows").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    totals = named.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("n_rows").alias("group_size"))
+    totals = named.groupBy("component").agg(F.min("at").alias("first"), F.sum("n_rows").alias("group_size"))
     verdicts = staged(attach(named.select("node", "component"), totals, "component", "node"), "groups")
     found = attach(rows, verdicts.drop("component"), "node", "doc_id")
     alone = signed.where(F.col("node").isNull()).select(
-        "doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
-    return (found.select("doc_id", "group_id", "group_size").unionByName(alone)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id"))))
+        "doc_id", "version", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"))
+    return found.select(
+        "doc_id", "version", F.when(~F.col("first.no_id"), F.col("first.id")).alias("group_id"), "group_size",
+        (place == F.col("first")).alias("kept")).unionByName(alone)

@@ -25,7 +25,7 @@ def tokenizer_file(name: str) -> str:
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document and the one that stays."""
-    return near_copies.near_copies(read_table(spark, folder, "documents"))
+    return near_copies.near_copies(read_table(spark, folder, "documents")).drop("version")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -19,12 +19,23 @@ from bedwatch.sources.tables import read_table
 LEAST_SCORE = 0.3
 
 
+KEY = ["_id", "_version"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` as one column, with their id and a hash of the text."""
+    return docs.select(F.struct("*").alias("_row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"),
+                       F.xxhash64("text").alias("_version"))
+
+
+def _keys(found: DataFrame) -> DataFrame:
+    return found.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("version").alias("_version")).distinct()
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``rejected``. A null is an id like others,
-    and rows that repeat an id go together."""
-    key = F.coalesce("doc_id", F.lit(NO_ID)).alias("_id")
-    return (docs.select(F.struct("*").alias("_row"), key)
-            .join(rejected.select(key).distinct(), "_id", "left_anti").select("_row.*"))
+    """``docs`` but for the texts in ``rejected``, which has ``doc_id`` and
+    ``version``. Other texts stay under the same id, or without one."""
+    return _keyed(docs).join(_keys(rejected), KEY, "left_anti").select("_row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +53,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_copies.near_copies(docs).where(~F.col("kept")))
+    """One document of each group of near duplicates. Of rows that repeat
+    both id and text, one stays."""
+    copies = near_copies.near_copies(docs).where(~F.col("kept"))
+    return (_keyed(docs).join(_keys(copies), KEY, "left_anti")
+            .groupBy(*KEY).agg(F.first("_row").alias("_row")).select("_row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = contamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
+    found = contamination.contaminated_versions(docs, read_table(spark, folder, "benchmark"))
     return _without(docs, found.where("contaminated"))
 
 
