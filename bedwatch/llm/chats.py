@@ -9,13 +9,18 @@ TURN_START, TURN_MIDDLE, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 
 
 def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
-    """Turns with their part and two independent hashes of place and words."""
+    """Turns with their conversation, their part and two independent hashes of
+    place and words. Each different turn without a ``conv_id`` is a
+    conversation of its own, which comes after all others."""
     place = ["turn", "role", "text"]
     nulls = [F.isnull(c) for c in place]  # the hash skips nulls
+    alone = F.isnull("conv_id")
     return (conversations.select("conv_id", *place)
             .withColumns({"part": F.floor(F.coalesce("turn", F.lit(0)) / part_turns),
                           "a": F.xxhash64(*place, *nulls),
-                          "b": F.xxhash64(F.lit("second"), *place, *nulls)}))
+                          "b": F.xxhash64(F.lit("second"), *place, *nulls)})
+            .withColumn("conv", F.struct(
+                alone.alias("alone"), "conv_id", F.when(alone, F.col("a")).otherwise(0).alias("own"))))
 
 
 def maximal_conversations(conversations: DataFrame, part_turns: int = 256) -> DataFrame:
@@ -29,31 +34,31 @@ def maximal_conversations(conversations: DataFrame, part_turns: int = 256) -> Da
     conversations share is one row. Long conversations are added up in parts
     of ``part_turns`` turns.
 
-    Returns ``conv_id``, ``n_turns`` and ``n_copies``.
+    Returns ``conv`` (a struct with ``conv_id``), ``n_turns`` and ``n_copies``.
     """
-    turns = _turns(conversations, part_turns).select("conv_id", "turn", "part", "a", "b").distinct()
+    turns = _turns(conversations, part_turns).select("conv", "turn", "part", "a", "b").distinct()
     sums = [F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"), F.count(F.lit(1)).alias("n")]
-    parts = turns.groupBy("conv_id", "part").agg(*sums)
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select("conv_id", "part", *[
+    parts = turns.groupBy("conv", "part").agg(*sums)
+    earlier = Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("conv", "part", *[
         F.coalesce(f(c).over(earlier), F.lit(0)).alias(f"{c}_before")
         for f, c in ((F.bit_xor, "a"), (F.bit_xor, "b"), (F.sum, "n"))])
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn")
-    prefixes = (turns.select("conv_id", "part", F.bit_xor("a").over(so_far).alias("a"),
+    so_far = Window.partitionBy("conv", "part").orderBy("turn")
+    prefixes = (turns.select("conv", "part", F.bit_xor("a").over(so_far).alias("a"),
                              F.bit_xor("b").over(so_far).alias("b"),
                              F.count(F.lit(1)).over(so_far).alias("n"))
-                .join(before, ["conv_id", "part"])
-                .select("conv_id", F.col("a").bitwiseXOR(F.col("a_before")).alias("a"),
+                .join(before, ["conv", "part"])
+                .select("conv", F.col("a").bitwiseXOR(F.col("a_before")).alias("a"),
                         F.col("b").bitwiseXOR(F.col("b_before")).alias("b"),
                         (F.col("n") + F.col("n_before")).alias("n")))
-    whole = (parts.groupBy("conv_id").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"),
+    whole = (parts.groupBy("conv").agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"),
                                           F.sum("n").alias("n")))
-    proper = (prefixes.join(whole.select("conv_id", F.col("n").alias("all_turns")), "conv_id")
+    proper = (prefixes.join(whole.select("conv", F.col("n").alias("all_turns")), "conv")
               .where(F.col("n") < F.col("all_turns")).select("a", "b", "n").distinct())
-    return (whole.groupBy("a", "b", "n").agg(F.min("conv_id").alias("conv_id"),
+    return (whole.groupBy("a", "b", "n").agg(F.min("conv").alias("conv"),
                                              F.count(F.lit(1)).alias("n_copies"))
             .join(proper, ["a", "b", "n"], "left_anti")
-            .select("conv_id", F.col("n").alias("n_turns"), "n_copies"))
+            .select("conv", F.col("n").alias("n_turns"), "n_copies"))
 
 
 def render_chats(conversations: DataFrame, part_turns: int = 256) -> DataFrame:
@@ -62,14 +67,15 @@ def render_chats(conversations: DataFrame, part_turns: int = 256) -> DataFrame:
     Conversations of more than ``part_turns`` turns come in several rows: the
     texts of rising ``part`` follow one another. Rows that repeat a turn count
     once. Turns of equal number follow in the order of role and text. A null
-    turn comes first, a null role is ``unknown`` and a null text empty.
+    turn comes first, a null role is ``unknown`` and a null text empty. A turn
+    without a ``conv_id`` is a conversation of its own.
     """
     keep = maximal_conversations(conversations, part_turns)
-    turns = (_turns(conversations, part_turns).join(keep, "conv_id")
-             .groupBy("conv_id", "part", "n_turns", "n_copies")
+    turns = (_turns(conversations, part_turns).join(keep, "conv")
+             .groupBy("conv", "part", "n_turns", "n_copies")
              .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
     pieces = F.transform("turns", lambda t: F.concat(
         F.lit(TURN_START), F.coalesce(t.role, F.lit("unknown")), F.lit(TURN_MIDDLE),
         F.coalesce(t.text, F.lit("")), F.lit(TURN_END)))
-    return turns.select("conv_id", "part", "n_turns", "n_copies",
+    return turns.select("conv.conv_id", "part", "n_turns", "n_copies",
                         F.array_join(pieces, "").alias("text"))

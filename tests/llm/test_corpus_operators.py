@@ -144,6 +144,17 @@ def test_chats_keep_only_the_longest_snapshot(spark):
     assert chats.render_chats(table.limit(0)).count() == 0
 
 
+def test_chats_keep_turns_without_a_conversation(spark):
+    """The turns are made up for the test."""
+    table = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (None, 0, "user", "Hi"), (None, 0, "user", "Lost"),
+             (None, 0, "user", "Lost"), (None, 1, "assistant", "Found"), (2, 0, "user", "Bye"), (None, 0, "user", "Bye")]
+    table = spark.createDataFrame(table, "conv_id long, turn long, role string, text string")
+    turn = "<|im_start|>{}\n{}<|im_end|>\n".format
+    assert {(r.conv_id, r.n_turns, r.n_copies, r.text) for r in chats.render_chats(table).collect()} == {
+        (1, 2, 1, turn("user", "Hi") + turn("assistant", "Hello")), (2, 1, 2, turn("user", "Bye")),
+        (None, 1, 1, turn("user", "Lost")), (None, 1, 1, turn("assistant", "Found"))}
+
+
 @pytest.mark.parametrize("url, expected", [
     ("https://A.Example.NET/en/x?q#f", ("a.example.net", "/en/x", "example.net/en/", "allow")),
     ("http://a.example.net/de/", ("a.example.net", "/de/", "net/", "block")),
