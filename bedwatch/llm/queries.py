@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bedwatch.llm import (
-    chats, contamination, exact_copies, languages, near_copies, repeated_lines, sentence_pieces, shards,
-    token_files, urls)
+    chats, collocations, contamination, exact_copies, languages, near_copies, packing, repeated_lines,
+    sentence_pieces, shards, token_files, urls, whitening)
 from bedwatch.session import shared_dir
 from bedwatch.sources.tables import read_table
 
@@ -95,3 +95,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the address of each page."""
     return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two and three words that belong together, by language."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the 32 main directions, with variance one."""
+    points = whitening.fixed_point(read_table(spark, folder, "embeddings"), "embedding", scale=64, offset=1_000_000)
+    return whitening.whiten(points)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in training sequences of 2048 tokens."""
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return packing.with_checksums(packed).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -56,15 +56,16 @@ class Words:
                         zip(self.starts[first:last], self.ends[first:last], strict=True))
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Words of ``texts`` and their hashes; a null has none."""
+def hash_words(texts: pa.Array, in_word: np.ndarray = IN_WORD) -> Words:
+    """Words of ``texts`` and their hashes; a null has none. ``in_word`` tells
+    for each byte whether it is part of words."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = LOWER[np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]]] if raw else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = IN_WORD[data]
+    inside[:-1] = in_word[data]
     opens, closes = inside.copy(), inside[:-1].copy()
     opens[1:] &= ~inside[:-1]
     closes &= ~inside[1:]
@@ -85,6 +86,13 @@ def hash_words(texts: pa.Array) -> Words:
                  np.searchsorted(starts, offsets))
 
 
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of the hash's base and of its inverse."""
+    blocks = count // STEP + 1
+    return tuple(np.multiply.outer(_powers(pow(base, STEP, 1 << 64), blocks), small).ravel()[:count]
+                 for base, small in ((FACTOR, SMALL), (INVERSE, SMALL_INVERSE)))
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the first word
     of each."""

@@ -70,6 +70,11 @@ class WordIds:
             self._learn(new)
         return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
+    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each word begin, how many they are, and all ids."""
+        slots = self._slots(words)
+        return self.starts[slots], self.counts[slots], self.ids
+
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` in one array, and the number of ids of each.
         A null is an empty text; that is one empty word."""
