@@ -22,7 +22,7 @@ from bedwatch.llm.word_ids import ranges, slices
 
 #: Characters that no phrase reaches across, and those between words.
 BREAKS, BLANKS = ".,;:!?\n\x0b\x0c\r", " \t"
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Frequent fingerprints are passed on as a map of 2 ** CELL_BITS bits (8 MB).
 #: The more of it is full, the fewer rare phrases it keeps from being counted.
 CELL_BITS = 26
