@@ -15,6 +15,8 @@ from bedwatch.llm.word_ids import WordIds, ranges
 
 #: White space beyond ASCII, as UTF-8 bytes read as one number.
 _WIDE_SPACES = np.array([int.from_bytes(c.encode()) for c in map(chr, range(128, 0x3001)) if c.isspace()])
+#: Words that are encoded at once, and about how many a worker remembers.
+AT_ONCE, REMEMBERED = 5_000, 250_000
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 
@@ -79,9 +81,12 @@ def byte_words(tokenizer: str) -> ByteWords:
     coder = Tokenizer.from_str(tokenizer)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in coder.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
+        ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
+        for i in range(0, len(words), AT_ONCE):  # the library's results take far more memory than their ids
+            some = [e.ids for e in coder.encode_batch_fast(words[i:i + AT_ONCE], add_special_tokens=False)]
+            counts[i:i + AT_ONCE] = list(map(len, some))
+            ids.append(np.fromiter(chain.from_iterable(some), np.uint32))
+        return np.concatenate(ids), counts
 
     special = "".join(t.content for t in coder.get_added_tokens_decoder().values())
-    return ByteWords(WordIds(encode, limit=800_000), special)
+    return ByteWords(WordIds(encode, limit=REMEMBERED), special)

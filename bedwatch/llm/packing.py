@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from bedwatch.llm.byte_words import byte_words
 from bedwatch.llm.shared import staged
-from bedwatch.llm.word_ids import ranges, slices
+from bedwatch.llm.word_ids import binary_rows, ranges, slices
 
 #: Lengths that are combined in threes; all are combined in twos.
 COMMON = 64
 SWEEPS = 40
+SLICE_BYTES = 3_000_000
 #: Places of one length are numbered below this.
 RANKS = 1 << 48
 
@@ -186,7 +187,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -
         words, part = byte_words(tokenizer.value), TaskContext.get().partitionId()
         seen, whole = np.zeros(window, np.int64), 0
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, size=SLICE_BYTES):
                 ids, counts = words.texts(piece.column("text"))
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 tail = counts % window
@@ -198,28 +199,30 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -
                 seen, whole = seen + equal, whole + int((counts // window).sum())
                 yield pa.RecordBatch.from_arrays([
                     piece.column("doc_id"), pa.array(np.full(len(tail), part, np.int32)),
-                    pa.array(tail.astype(np.int32)), pa.array(rank), pa.array(before),
-                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32),
-                                             pa.array(ids.astype(np.int32)))],
-                    ["doc_id", "part", "tail", "rank", "whole_before", "ids"])
+                    pa.array(tail.astype(np.int32)), pa.array(rank), pa.array(counts // window), pa.array(before),
+                    binary_rows(ids.astype("<u4"), counts)],
+                    ["doc_id", "part", "tail", "rank", "whole", "whole_before", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, part int, tail int, rank long, whole_before long, ids array<int>")
+        encode, "doc_id long, part int, tail int, rank long, whole long, whole_before long, ids binary")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048,
+                   with_ids: bool = True) -> DataFrame:
     """Pack the token ids of all texts into sequences of at most ``window``.
 
     ``end_id`` follows each document, so a null or empty text is that id alone.
     All sequences are full but for some of the last tokens, whose lengths are
     powers of two; none needs padding. Returns one row for each piece:
-    ``doc_id``, ``start`` in the document, ``length``, ``ids``, ``doc_tokens``
-    (length of the document), ``sequence_id`` from 0 and ``offset`` in it. Rows
-    that repeat an id are documents of their own. An empty table gives no rows.
+    ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32`` (unsigned
+    checksum of its ids as little-endian unsigned 32-bit numbers),
+    ``doc_tokens`` (length of the document), ``sequence_id`` from 0, ``offset``
+    in it and, unless ``with_ids`` is false, ``ids``. Rows that repeat an id are
+    documents of their own. An empty table gives no rows.
     """
     tokens = staged(_tokenized(docs, tokenizer_path, end_id, window), "tokens")
     counts = staged(tokens.groupBy("part", "tail").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.floor(F.size("ids") / window)).alias("whole")), "tails")
+        F.count(F.lit(1)).alias("n"), F.sum("whole").alias("whole")), "tails")
     totals = counts.groupBy("tail").agg(F.sum("n").alias("n")).toArrow()  # one row for each length
     histogram = np.zeros(window, np.int64)
     histogram[totals.column("tail").to_numpy()] = totals.column("n").to_numpy()
@@ -235,37 +238,26 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            lengths = np.diff(ids.offsets.to_numpy()).astype(np.int64)
-            found = pieces(plan.value, lengths, batch.column("rank").to_numpy(), batch.column("whole_before").to_numpy())
-            data = ids.flatten().to_numpy()
-            starts = (np.cumsum(lengths) - lengths)[found["row"]] + found["start"]
-            row = pa.array(found["row"])
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(row), pa.array(found["start"]), pa.array(found["length"]),
-                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(found["length"])]).astype(np.int32),
-                                         pa.array(data[ranges(starts, found["length"])])),
-                pa.array(lengths[found["row"]]), pa.array(found["sequence_id"]), pa.array(found["offset"])],
-                ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
+            for part in slices(batch, "ids"):
+                ids = part.column("ids")
+                ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1] // 4
+                data = np.frombuffer(ids.buffers()[2], "<u4")
+                found = pieces(plan.value, np.diff(ends).astype(np.int64), part.column("rank").to_numpy(),
+                               part.column("whole_before").to_numpy())
+                starts, row = ends[found["row"]] + found["start"], pa.array(found["row"])
+                sums = [zlib.crc32(data[a:b]) for a, b in zip(starts.tolist(), (starts + found["length"]).tolist(),
+                                                              strict=True)]
+                columns = [part.column("doc_id").take(row), pa.array(found["start"]), pa.array(found["length"]),
+                           pa.array(sums, pa.int64()), pa.array(np.diff(ends).astype(np.int64)).take(row),
+                           pa.array(found["sequence_id"]), pa.array(found["offset"])]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(
+                        np.concatenate([[0], np.cumsum(found["length"])]).astype(np.int32),
+                        pa.array(data[ranges(starts, found["length"])].view(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
     placed = tokens.join(bases, ["part", "tail"]).select(
         "doc_id", "ids", (F.col("rank") + F.col("part_rank")).alias("rank"),
         (F.col("whole_before") + F.col("part_whole")).alias("whole_before"))
-    return placed.mapInArrow(cut, "doc_id long, start long, length long, ids array<int>, doc_tokens long, "
-                                  "sequence_id long, offset long")
-
-
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """``packed`` with ``ids_crc32`` in place of ``ids``: the unsigned checksum
-    of the ids as little-endian unsigned 32-bit numbers."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            data = ids.flatten().to_numpy().astype("<u4")
-            ends = (ids.offsets.to_numpy() - ids.offsets[0].as_py()).tolist()
-            found = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            place = batch.schema.get_field_index("ids")
-            yield batch.set_column(place, "ids_crc32", pa.array(found, pa.int64()))
-
-    schema = ", ".join("ids_crc32 long" if name == "ids" else f"`{name}` {kind}" for name, kind in packed.dtypes)
-    return packed.mapInArrow(sums, schema)
+    return placed.mapInArrow(cut, ", ".join(f"{n} {'array<int>' if n == 'ids' else 'long'}" for n in names))

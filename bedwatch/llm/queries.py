@@ -110,6 +110,5 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in training sequences of 2048 tokens."""
-    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
-    return packing.with_checksums(packed).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  end_id=1, with_ids=False)

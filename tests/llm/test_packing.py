@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from bedwatch.llm.byte_words import byte_words
-from bedwatch.llm.packing import RANKS, make_plan, pack_documents, pieces, with_checksums
+from bedwatch.llm.packing import RANKS, make_plan, pack_documents, pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -84,13 +84,12 @@ def test_packed_documents(spark):
             parts = sorted(documents[doc_id])
             assert sum((ids for _, ids, _ in parts), []) == texts[0] and {n for *_, n in parts} == {len(texts[0])}
         assert sum(len(ids) for _, ids, _ in documents[doc_id]) == sum(map(len, texts))
-    sums = {(r.sequence_id, r.offset): r.ids_crc32 for r in with_checksums(packed).collect()}
-    assert sums == {(r.sequence_id, r.offset): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in found}
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in found)
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert with_checksums(pack_documents(docs, TOKENIZER, end_id=1)).collect() == []
+    assert pack_documents(docs, TOKENIZER, end_id=1, with_ids=False).collect() == []
 
 
 def test_words_of_byte_tokenizers():
