@@ -16,7 +16,7 @@ from bedwatch.llm.word_ids import WordIds, ranges
 #: White space beyond ASCII, as UTF-8 bytes read as one number.
 _WIDE_SPACES = np.array([int.from_bytes(c.encode()) for c in map(chr, range(128, 0x3001)) if c.isspace()])
 #: Words that are encoded at once, and about how many a worker remembers.
-AT_ONCE, REMEMBERED = 5_000, 250_000
+AT_ONCE, REMEMBERED = 5_000, 400_000
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 

@@ -14,15 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from bedwatch.llm.shared import staged
 from bedwatch.llm.word_hashes import Words, hash_words, mix, powers
 from bedwatch.llm.word_ids import ranges, slices
+from bedwatch.operators.topk import top_k_per_group
 
 #: Characters that no phrase reaches across, and those between words.
 BREAKS, BLANKS = ".,;:!?\n\x0b\x0c\r", " \t"
 SLICE_BYTES = 2_000_000
+#: Runs or phrases that a task gathers before it sends their counts.
+HELD = 3_000_000
 #: Frequent fingerprints are passed on as a map of 2 ** CELL_BITS bits (8 MB).
 #: The more of it is full, the fewer rare phrases it keeps from being counted.
 CELL_BITS = 26
@@ -93,15 +96,25 @@ def _cell_map(fingerprints: DataFrame) -> np.ndarray:
     return cells.view(np.uint64)
 
 
+def _counted(fingerprints: list[np.ndarray]) -> pa.RecordBatch:
+    found, times = np.unique(np.concatenate(fingerprints), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["fingerprint", "times"])
+
+
 def _frequent_map(docs: DataFrame, size: int, maps: list, min_count: int, hash_bits: int) -> np.ndarray:
     """Where the fingerprints of frequent runs of ``size`` words lie."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
                 found, whole = Runs(part, hash_bits).frequent(size, [m.value for m in maps])
-                found, times = np.unique(found[whole], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)],
-                                                 ["fingerprint", "times"])
+                held.append(found[whole])
+                n += len(held[-1])
+                if n > HELD:
+                    yield _counted(held)
+                    held, n = [], 0
+        if held:
+            yield _counted(held)
 
     return _cell_map(docs.mapInArrow(count, "fingerprint long, times long").groupBy("fingerprint")
                      .agg(F.sum("times").alias("times")).where(F.col("times") >= min_count))
@@ -122,22 +135,17 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, hash
             _frequent_map(docs, size, maps, min_count, hash_bits)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                runs = Runs(part, hash_bits)
-                numbers, lang = runs.word_numbers(), part.column("lang").dictionary_encode()
-                lang_of = lang.indices.to_numpy()[runs.row]
-                totals = np.bincount(lang_of, minlength=len(lang.dictionary))
-                yield _phrase_rows(lang.dictionary, [""] * len(totals), 0, totals)
-                texts = runs.words.data.tobytes()
-                spans = list(zip(runs.words.starts.tolist(), runs.words.ends.tolist(), strict=True))
-                for size in range(1, max_words + 1):
-                    found, whole = runs.fingerprints(size)
-                    at = np.flatnonzero(whole & _marked(maps[size - 1].value, found))
-                    first, times = _groups(found[at], [lang_of[at], *(numbers[at + i] for i in range(size))])
-                    phrases = [b" ".join(texts[a:b] for a, b in spans[i:i + size]).decode()
-                               for i in at[first].tolist()]
-                    yield _phrase_rows(lang.dictionary.take(pa.array(lang_of[at[first]])), phrases, size, times)
+                held += _phrases(Runs(part, hash_bits), part.column("lang"), [m.value for m in maps])
+                if sum(h.num_rows for h in held) > HELD:
+                    held = _added_up(held)
+                    if held[0].num_rows > HELD / 2:
+                        yield from held
+                        held = []
+        if held:
+            yield from _added_up(held)
 
     return (docs.mapInArrow(spell, "lang string, phrase string, n_words int, times long")
             .groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times"))
@@ -153,13 +161,45 @@ def _groups(fingerprints: np.ndarray, columns: list[np.ndarray]) -> tuple[np.nda
     return first, times
 
 
-def _phrase_rows(lang: pa.Array, phrases: list[str], size: int, times: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [lang, pa.array(phrases, pa.string()), pa.array(np.full(len(phrases), size, np.int32)), pa.array(times)],
-        ["lang", "phrase", "n_words", "times"])
+def _phrases(runs: Runs, lang: pa.Array, maps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Frequent phrases of some documents with their counts, and an empty one
+    for each language that counts its words."""
+    numbers, lang = runs.word_numbers(), lang.dictionary_encode()
+    lang_of = lang.indices.to_numpy()[runs.row]
+    totals = np.bincount(lang_of, minlength=len(lang.dictionary))
+    yield _phrase_rows(lang.dictionary, pa.array([""] * len(totals), pa.string()), 0, totals)
+    for size, cells in enumerate(maps, 1):
+        found, whole = runs.fingerprints(size)
+        at = np.flatnonzero(whole & _marked(cells, found))
+        first, times = _groups(found[at], [lang_of[at], *(numbers[at + i] for i in range(size))])
+        yield _phrase_rows(lang.dictionary.take(pa.array(lang_of[at[first]])),
+                           _spelled(runs.words, at[first], size), size, times)
+
+
+def _spelled(words: Words, first: np.ndarray, size: int) -> pa.Array:
+    """Runs of ``size`` words from ``first`` on as texts, with single spaces."""
+    word = first[:, None] + np.arange(size)
+    lengths = words.ends[word] - words.starts[word]
+    lengths[:, :-1] += 1  # with the character that follows, which becomes a space
+    text = words.data[ranges(words.starts[word].ravel(), lengths.ravel())]
+    ends = np.cumsum(lengths).reshape(-1, size)
+    text[ends[:, :-1].ravel() - 1] = ord(" ")
+    offsets = np.concatenate([[0], ends[:, -1]]).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+
+
+def _phrase_rows(lang: pa.Array, phrases: pa.Array, size: int, times: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, phrases, pa.array(np.full(len(phrases), size, np.int32)), pa.array(times)],
+                                      ["lang", "phrase", "n_words", "times"])
+
+
+def _added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    keys = ["lang", "phrase", "n_words"]
+    table = pa.Table.from_batches(rows).group_by(keys, use_threads=False).aggregate([("times", "sum")])
+    return table.rename_columns([*keys, "times"]).combine_chunks().to_batches()
 
 
-def _part(start, length) -> F.Column:
+def _part(start: Column, length: Column) -> Column:
     return F.array_join(F.slice("words", start, length), " ")
 
 
@@ -206,10 +246,9 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
               .groupBy("lang", "phrase").agg(F.max("times").alias("longer")))
     free = F.col("longer").isNull() | (100 * F.col("longer") < round(100 * absorbed) * F.col("a"))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
+    order = [F.desc("best.score"), F.desc("a"), F.col("phrase")]
     totals = counts.where("n_words = 0").select("lang", F.col("times").alias("n"))
-    return (scored.join(longer, ["lang", "phrase"], "left").where(free)
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-            .join(F.broadcast(totals), "lang")
+    kept = scored.join(longer, ["lang", "phrase"], "left").where(free)
+    return (top_k_per_group(kept, ["lang"], order, top, spread_by="phrase").join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n",
                     "best.score"))
