@@ -258,11 +258,13 @@ def _quality_outcomes(spark, folder, today=None):
 
 
 def weekly_load_counts(spark, folder):
-    return loads.load_counts(_weekly_outcomes(spark, folder), _tables(spark, folder).info)
+    t = _tables(spark, folder)
+    return loads.weekly_load_counts(capacity_feed(spark, folder), t.weekly, t.info)
 
 
 def quality_load_counts(spark, folder, today=None):
-    return loads.load_counts(_quality_outcomes(spark, folder, today), _tables(spark, folder).info)
+    t = _tables(spark, folder)
+    return loads.quality_load_counts(quality_feed(spark, folder), t.quality, t.info, _date(today))
 
 
 def reject_reason_summary(spark, folder, today=None):
@@ -468,8 +470,7 @@ def forecast_state_covid_next_week(spark, folder):
 
 def impute_quality_rating(spark, folder):
     """Predicted ratings for hospitals whose latest rating is missing."""
-    t = _tables(spark, folder)
-    return models.impute_quality_rating(t.quality, t.info)
+    return models.impute_quality_rating(_tables(spark, folder).quality)
 
 
 def flag_anomalous_hospital_weeks(spark, folder):

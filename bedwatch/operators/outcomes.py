@@ -15,8 +15,8 @@ semantics a set computation: one partial aggregate per key (min of the load
 order), one join with the stored keys (both sides one row per key), and one
 join back to the lines. The aggregate combines map-side, so a key with a
 large share of the lines never lands whole in one task. For the join back the
-lines of every key are dealt to ``SALTS`` groups by line number, and the narrow
-per-key rows are repeated once for each.
+lines of every key are dealt to ``SALTS`` groups by line number. The result of
+a key goes to the groups that have lines of it, and to no others.
 
 The load order is packed into one ``bigint``: the file's arrival rank in the
 high bits and the line number in the low 40 bits, so every per-key minimum
@@ -87,14 +87,17 @@ def stored_key_set(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored.select(*keys).distinct().withColumn("stored", F.lit(True))
 
 
+def _with_stored(rows: DataFrame, keys: Sequence[str], stored: DataFrame | None) -> DataFrame:
+    if stored is None:
+        return rows.withColumn("stored", F.lit(False))
+    return (rows.join(stored_key_set(stored, keys), list(keys), "left")
+            .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
+
+
 def key_outcomes(lines: DataFrame, keys: Sequence[str], stored: DataFrame | None,
                  reason_col: str = "row_reason") -> DataFrame:
     """Per key: first valid line in load order and whether it was stored."""
-    firsts = first_valid_per_key(lines, keys, reason_col)
-    if stored is None:
-        return firsts.withColumn("stored", F.lit(False))
-    return (firsts.join(stored_key_set(stored, keys), list(keys), "left")
-            .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
+    return _with_stored(first_valid_per_key(lines, keys, reason_col), keys, stored)
 
 
 def assign_outcomes(lines: DataFrame, keys: Sequence[str], stored: DataFrame | None,
@@ -104,10 +107,11 @@ def assign_outcomes(lines: DataFrame, keys: Sequence[str], stored: DataFrame | N
     ``lines`` needs ``load_ord`` (see ``with_load_order``), the key columns and
     the row reason; ``stored`` holds the keys present before the first file.
     """
-    per_key = key_outcomes(lines, keys, stored, reason_col).select(
-        *keys, "stored", "first_ord", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
     dealt = lines.withColumn("_salt", F.pmod(F.col("load_ord"), F.lit(SALTS)).cast("int"))
-    joined = dealt.join(per_key, [*keys, "_salt"], "left").drop("_salt")
+    groups = first_valid_per_key(dealt, [*keys, "_salt"], reason_col).drop("valid_lines")
+    # At most SALTS rows of a key meet in this window.
+    groups = groups.withColumn("first_ord", F.min("first_ord").over(Window.partitionBy(*keys)))
+    joined = dealt.join(_with_stored(groups, keys, stored), [*keys, "_salt"], "left").drop("_salt")
     reason = (F.when(F.col(reason_col).isNotNull(), F.col(reason_col))
               .when(F.col("stored"), F.lit(DUPLICATE_EXISTING))
               .when(F.col("load_ord") == F.col("first_ord"), F.lit(None).cast("string"))

@@ -12,11 +12,11 @@ be accepted, this needs no loop over files (see ``operators.outcomes``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from bedwatch.operators.dimension import dimension_rows, upsert_dimension
 from bedwatch.operators.outcomes import (
-    assign_outcomes, file_arrival, file_of, with_load_order)
+    assign_outcomes, file_arrival, file_of, key_outcomes, with_load_order)
 from bedwatch.operators.rows import prepare_quality_lines, prepare_weekly_lines
 from bedwatch.plans.feeds import QUALITY_LINES_SQL, WEEKLY_LINES_SQL
 
@@ -86,27 +86,42 @@ def dimension_after(info: DataFrame, *dimension_row_sets: DataFrame) -> DataFram
     return upsert_dimension(info, rows)
 
 
-def load_counts(outcomes: DataFrame, info: DataFrame) -> DataFrame:
+def _load_counts(lines: DataFrame, files: DataFrame, keys: tuple[str, ...], stored: DataFrame,
+                 info: DataFrame) -> DataFrame:
     """Per file: accepted lines, rejected lines and new hospitals.
 
-    A hospital is new in the file holding its first accepted line in load
-    order, when it was not in ``info`` before the first file. One pass over
-    the outcomes: lines are first reduced to (file, hospital) pairs, from
-    which both the per-file counts and each hospital's first file follow.
+    The accepted lines are the first valid ones of keys that weren't stored, so
+    the result of each key tells them all, and the lines are never joined. A
+    hospital is new in the file of its first accepted line, unless ``info`` has
+    it. The window runs over one row for each hospital and file.
     """
-    is_acc = F.col("reject_reason").isNull()
-    pairs = outcomes.groupBy("file_rank", "feed_file", "hospital_pk").agg(
-        F.count_if(is_acc).alias("accepted"), F.count_if(~is_acc).alias("rejected"))
-    per_file = pairs.groupBy("file_rank", "feed_file").agg(
-        F.sum("accepted").cast("bigint").alias("accepted"),
-        F.sum("rejected").cast("bigint").alias("rejected"))
-    firsts = (pairs.where(F.col("accepted") > 0).groupBy("hospital_pk")
-              .agg(F.min("file_rank").alias("file_rank"))
-              .join(info.select("hospital_pk"), "hospital_pk", "left_anti")
-              .groupBy("file_rank").agg(F.count(F.lit(1)).alias("new_hospitals")))
-    return (per_file.join(firsts, "file_rank", "left")
-            .select("feed_file", "accepted", "rejected",
-                    F.coalesce("new_hospitals", F.lit(0)).cast("bigint").alias("new_hospitals")))
+    accepted_keys = key_outcomes(lines, keys, stored).where(~F.col("stored"))
+    pairs = accepted_keys.groupBy("hospital_pk", file_of(F.col("first_ord")).alias("file_rank")).agg(
+        F.count(F.lit(1)).alias("n"))
+    known = info.select("hospital_pk", F.lit(True).alias("known"))
+    first_file = F.min("file_rank").over(Window.partitionBy("hospital_pk"))
+    counts = (pairs.withColumn("first", F.col("file_rank") == first_file).join(known, "hospital_pk", "left")
+              .groupBy("file_rank").agg(F.sum("n").alias("accepted"),
+                                        F.count_if(F.col("first") & F.col("known").isNull()).alias("new_hospitals")))
+    accepted_lines, new = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("accepted", "new_hospitals"))
+    return (files.withColumn("file_rank", F.col("file_rank").cast("bigint")).join(counts, "file_rank", "left")
+            .select("feed_file", accepted_lines.alias("accepted"),
+                    (F.col("lines") - accepted_lines).alias("rejected"), new.alias("new_hospitals")))
+
+
+def weekly_load_counts(feed: DataFrame, stored_weekly: DataFrame, info: DataFrame) -> DataFrame:
+    """Accepted lines, rejected lines and new hospitals of each weekly file."""
+    files = file_arrival(feed)
+    lines = with_load_order(prepare_weekly_lines(feed), files)
+    return _load_counts(lines, files, WEEKLY_KEYS, stored_weekly, info)
+
+
+def quality_load_counts(feed: DataFrame, stored_quality: DataFrame, info: DataFrame,
+                        today: Column | None = None) -> DataFrame:
+    """Accepted lines, rejected lines and new hospitals of each quality file."""
+    files = file_arrival(feed)
+    lines = with_load_order(prepare_quality_lines(feed, today), files)
+    return _load_counts(lines, files, QUALITY_KEYS, stored_quality, info)
 
 
 def outcome_columns(outcomes: DataFrame, week_col: str) -> DataFrame:

@@ -8,7 +8,7 @@ folder, in a folder ``batch=<id>`` of each table (Parquet unless noted):
 - ``rejects/<feed>``: CSV with a header, quotes doubled, in one folder
   ``feed_file=<file>`` for each file;
 - ``hospital_info``: the whole dimension as the batch leaves it;
-- ``derived/<name>``: aggregates that a stream keeps;
+- ``derived/<feed>/<name>``: aggregates that a stream keeps;
 - ``loads``: one record for each file, with its counts, written last.
 
 A batch is *committed* by its records: a single file that appears at once.
@@ -67,6 +67,13 @@ def _reject_columns(feed: str) -> dict[str, Column]:
     return {headers[c]: F.col(c) for c in QUALITY_FEED_COLUMNS}
 
 
+def _of_same_dates(stored: DataFrame, lines: DataFrame, date: str) -> DataFrame:
+    """The stored rows whose date occurs in ``lines``, so that a load of few
+    weeks reads few weeks of the history. Only the dates come back here."""
+    dates = [row[0] for row in lines.select(date).where(F.col(date).isNotNull()).distinct().collect()]
+    return stored.where(F.col(date).isin(dates)) if dates else stored.limit(0)
+
+
 class HospitalStore:
     """Loads and reads the three tables kept under ``root``."""
 
@@ -113,9 +120,9 @@ class HospitalStore:
         """Committed line outcomes of a feed (``weekly`` or ``quality``)."""
         return self._committed(self.spark.read.parquet(self.path("outcomes", feed)))
 
-    def derived(self, name: str) -> DataFrame:
-        """What all committed batches have added to a derived table."""
-        return self._committed(self.spark.read.parquet(self.path("derived", name)))
+    def derived(self, name: str, feed: str = "weekly") -> DataFrame:
+        """What all committed batches have added to a derived table of a feed."""
+        return self._committed(self.spark.read.parquet(self.path("derived", feed, name)))
 
     def rejects(self, feed: str) -> DataFrame:
         """Rejected lines as the CSV files have them: ``feed_file``,
@@ -142,8 +149,8 @@ class HospitalStore:
         """Load every file of the feeds that is not loaded yet, as one batch.
 
         Files follow one another by arrival time, then name, weekly before
-        quality. ``derived`` maps names to functions from the outcomes of the
-        batch to aggregates that are kept with it. Returns the record of each
+        quality. ``derived`` maps names to functions from the outcomes of a feed
+        to aggregates that are kept with the batch, for each feed apart. Returns the record of each
         file of the feeds, loaded now or before.
         """
         feeds = {name: feed for name, feed in (("weekly", weekly_feed), ("quality", quality_feed))
@@ -171,12 +178,10 @@ class HospitalStore:
         before, outcomes = self.tables(), {}
         for name, feed in feeds.items():
             ranks = todo.where(F.col("feed") == name)
-            if name == "weekly":
-                judged = assign_outcomes(with_load_order(prepare_weekly_lines(feed), ranks),
-                                         WEEKLY_KEYS, before.weekly)
-            else:
-                judged = assign_outcomes(with_load_order(prepare_quality_lines(feed, today), ranks),
-                                         QUALITY_KEYS, before.quality)
+            weekly = name == "weekly"
+            lines = with_load_order(prepare_weekly_lines(feed) if weekly else prepare_quality_lines(feed, today), ranks)
+            keys, stored = (WEEKLY_KEYS, before.weekly) if weekly else (QUALITY_KEYS, before.quality)
+            judged = assign_outcomes(lines, keys, _of_same_dates(stored, lines, keys[1]))
             outcomes[name] = self._write(judged, batch, "outcomes", name)
 
         rows = None
@@ -190,7 +195,7 @@ class HospitalStore:
             part = dimension_rows(accepted, F.col("load_ord"), location=name == "weekly")
             rows = part if rows is None else rows.unionByName(part)
             for table, function in derived.items():
-                self._write(function(judged), batch, "derived", table)
+                self._write(function(judged), batch, "derived", name, table)
         self._write(upsert_dimension(before.info, rows), batch, "hospital_info")
         self._write(self._load_records(outcomes, todo, before.info).coalesce(1), batch, "loads")
 
