@@ -13,20 +13,23 @@ dates; both default to the current date.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bedwatch.operators.periods import as_date
 from bedwatch.operators.periods import current_and_previous_week as _week_pair
 from bedwatch.operators.topk import top_k_per_group
-from bedwatch.plans import audits, feeds, history, loads, models, reports, revisions, trace
+from bedwatch.plans import (
+    audits, feeds, history, hospital_ids, loads, models, outlook, reports, revisions, trace, transfers)
 from bedwatch.plans.dimension_history import change_history
 from bedwatch.plans.store import HospitalStore
 from bedwatch.schemas import DUPLICATE_EXISTING, DUPLICATE_IN_BATCH
 from bedwatch.session import shared_dir
 from bedwatch.sources.csv_feed import read_quality_csv, read_weekly_csv
-from bedwatch.sources.tables import Warehouse, capacity_feed, quality_feed, read_table
+from bedwatch.sources.tables import STORED_TABLES, Warehouse, capacity_feed, quality_feed, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> Warehouse:
@@ -44,6 +47,19 @@ def new_store(spark: SparkSession, folder: str, name: str) -> HospitalStore:
     return HospitalStore(spark, root, _tables(spark, folder))
 
 
+def _keeper(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes steps of a job below the shared folder and reads
+    them back, for results that are used more than once."""
+    root, numbers = f"{shared_dir(spark)}/bedwatch/{name}-{uuid.uuid4().hex[:12]}", count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{root}/step-{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return keep
+
+
 # ------------------------------------------------------------------ reports
 def report_records_per_week(spark, folder, as_of=None):
     return reports.records_per_week(_tables(spark, folder).weekly, _date(as_of))
@@ -97,7 +113,7 @@ def report_page_tables(spark, folder, as_of=None, out_dir=None):
     return their cells. The cutoff defaults to the latest stored week."""
     out_dir = out_dir or f"{shared_dir(spark)}/bedwatch/page-{uuid.uuid4().hex[:12]}"
     tables = _tables(spark, folder)
-    cutoff = tables.weekly.agg(F.max("collection_week")).first()[0] if as_of is None else as_of
+    cutoff = _latest_week(tables.weekly) if as_of is None else as_of
     written = []
     for number, table in enumerate(reports.page_tables(tables, _date(cutoff)), 1):
         table.write.parquet(f"{out_dir}/table-{number}")
@@ -105,6 +121,26 @@ def report_page_tables(spark, folder, as_of=None, out_dir=None):
     return reports.page_cells(written)
 
 
+def _latest_week(weekly: DataFrame):
+    """The latest stored week (one value), the cutoff of some reports."""
+    return weekly.agg(F.max("collection_week")).first()[0]
+
+
+def bed_use_breakdown(spark, folder, as_of=None):
+    """Beds in use by state, type and rating on every level; the cutoff
+    defaults to the latest stored week."""
+    t = _tables(spark, folder)
+    return reports.bed_use_breakdown(t.weekly, t.quality, t.info, _date(as_of or _latest_week(t.weekly)))
+
+
+def icu_transfer_options(spark, folder, as_of=None, k=3):
+    """The nearest hospitals with a free ICU bed for each that has none; the
+    cutoff defaults to the latest stored week."""
+    t = _tables(spark, folder)
+    return transfers.icu_transfer_options(t.weekly, t.info, _date(as_of or _latest_week(t.weekly)), k,
+                                          _keeper(spark, "transfers"))
+
+
 def current_and_previous_week(spark, folder, as_of=None):
     return _week_pair(_tables(spark, folder).weekly, _date(as_of))
 
@@ -173,6 +209,11 @@ def quality_snapshot_summary(spark, folder):
     return history.quality_snapshot_summary(_tables(spark, folder).quality)
 
 
+def lasting_bed_use_shifts(spark, folder):
+    """Weeks in which a hospital's COVID bed use moved to a lasting new level."""
+    return outlook.lasting_shifts(_tables(spark, folder).weekly)
+
+
 def approx_covid_quantiles_by_state(spark, folder):
     t = _tables(spark, folder)
     return history.approx_covid_quantiles_by_state(t.weekly, t.info)
@@ -336,6 +377,14 @@ def reporting_delay_triangle(spark, folder):
     return revisions.reporting_delays(_weekly_outcomes(spark, folder))
 
 
+def estimate_final_week_totals(spark, folder, as_of=None):
+    """What recent weeks will show once all late reports are in; the cutoff
+    defaults to the last day on which a file arrived."""
+    last = as_of or capacity_feed(spark, folder).agg(F.max(outlook.arrival_day())).first()[0]
+    return outlook.estimate_final_totals(_weekly_outcomes(spark, folder), _tables(spark, folder).weekly, _date(last),
+                                         _keeper(spark, "late-reports"))
+
+
 def apply_late_corrections(spark, folder):
     """Write a weekly history in which the newest valid version of each
     hospital week counts, below the shared folder; return what was written."""
@@ -418,6 +467,21 @@ def load_both_feeds(spark, folder, today=None):
     return store.dimension()
 
 
+def unify_hospital_ids(spark, folder, today=None):
+    """Load both feeds, then write the three tables with each hospital under one
+    id; the hospitals that were split over several spellings."""
+    store = new_store(spark, folder, "unified-ids")
+    store.load_feeds(capacity_feed(spark, folder), quality_feed(spark, folder), _date(today))
+    before = store.tables()
+    return hospital_ids.merged_hospitals(before, _written(spark, hospital_ids.unify_ids(before), store.path("unified")))
+
+
+def _written(spark, tables: Warehouse, path: str) -> Warehouse:
+    for name, table in zip(STORED_TABLES, (tables.info, tables.weekly, tables.quality), strict=True):
+        table.write.parquet(f"{path}/{name}.parquet")
+    return Warehouse.read(spark, path)
+
+
 def load_then_report(spark, folder, as_of=None, today=None):
     """Load all arrived files, write the seven reports, return the state
     increases report computed on the loaded tables."""

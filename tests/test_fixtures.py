@@ -10,8 +10,9 @@ from decimal import Decimal as D
 
 import pytest
 
-from bedwatch.plans import reports
+from bedwatch.plans import audits, reports
 from bedwatch.schemas import MEASURES
+from bedwatch.sources.tables import Warehouse
 
 INFO = [("H1", "PA", "Alpha", "1 A St"), ("H2", "PA", "Beta", "2 B St"),
         ("H3", "OH", "Gamma", "3 C St"), ("H4", "NY", "Delta", "4 D St"),
@@ -117,3 +118,66 @@ def test_display_rounds_half_even(spark):
     df = spark.createDataFrame([(D("280.5"),), (D("281.5"),), (D("-2.5"),), (None,)],
                                "x decimal(38,6)")
     assert [r[0] for r in df.select(whole_number_text("x")).collect()] == ["280", "282", "-2", None]
+
+
+def test_bed_summary_display(tables):
+    _, weekly, _ = tables
+    assert _rows(reports.bed_summary_display(weekly, AS_OF)) == [
+        (1, "2022-09-23", "280", "29", "31", "10", "40"), (2, "2022-09-09", "280", "28", "34", "12", "46"),
+        (3, "2022-09-02", "100", "10", "7", "4", "9")]
+
+
+def test_bundle_writes_every_report(spark, tables, tmp_path):
+    info, weekly, quality = tables
+    found = reports.write_report_bundle(spark, Warehouse(info, weekly, quality), AS_OF, str(tmp_path))
+    assert dict(_rows(found)) == {
+        "report_records_per_week": 3, "report_bed_summary": 3, "report_beds_by_rating": 4, "report_bed_use_trend": 3,
+        "report_covid_by_state": 4, "report_state_increases": 1, "report_hospital_changes": 3}
+    written = spark.read.parquet(str(tmp_path / "report_state_increases"))
+    assert _rows(written) == [("PA", D("16.5"), D(14), D("2.5"))]
+
+
+def test_page_shows_labels_numbered_rows_and_whole_numbers(tables):
+    info, weekly, quality = tables
+    page = reports.page_tables(Warehouse(info, weekly, quality), AS_OF)
+    assert [t.columns for t in page] == [["row_no", *labels] for _, labels in reports.PAGE_TABLES]
+    assert _rows(page[0]) == [(1, "2022-09-23", "5"), (2, "2022-09-09", "5"), (3, "2022-09-02", "1")]
+    assert _rows(page[2]) == [(1, "PA", "16", "14", "2")]
+    assert _rows(page[3]) == [(1, "Gamma", "3 C St", "12"), (2, "Alpha", "1 A St", "6"), (3, "Epsilon", "5 E St", "0")]
+    cells = [tuple(r) for r in reports.page_cells(page[2:3]).collect()]
+    assert cells == [(1, 1, 1, "State", "PA"), (1, 1, 2, "COVID Cases of Current Week", "16"),
+                     (1, 1, 3, "COVID cases of Last Week", "14"), (1, 1, 4, "Difference", "2")]
+
+
+def test_hospitals_and_facts_without_one(tables):
+    info, weekly, quality = tables
+    assert _rows(audits.count_hospitals(info)) == [(5,)]
+    assert _rows(audits.orphan_fact_audit(weekly, quality, info)) == []
+    found = audits.orphan_fact_audit(weekly, quality.unionByName(quality), info.where("hospital_pk not in ('H1', 'H5')"))
+    day = dt.date
+    assert sorted(_rows(found)) == [
+        ("hospital_quality", "H1", day(2022, 1, 1)), ("hospital_quality", "H1", day(2022, 10, 1)),
+        ("hospital_weekly", "H1", day(2022, 9, 2)), ("hospital_weekly", "H1", day(2022, 9, 9)),
+        ("hospital_weekly", "H1", day(2022, 9, 23)), ("hospital_weekly", "H1", day(2022, 10, 7)),
+        ("hospital_weekly", "H5", day(2022, 9, 9)), ("hospital_weekly", "H5", day(2022, 9, 23))]
+
+
+def test_bed_use_on_every_level(tables):
+    info, weekly, quality = tables
+    kinds = quality.selectExpr("*", "if(hospital_pk = 'H3', 'Children', 'Acute') type_of_hospital",
+                               "'x' ownership", "true emergency")
+    found = _rows(reports.bed_use_breakdown(weekly, kinds, info.where("hospital_pk != 'H5'"), AS_OF))
+    assert len(found) == len(set(found))
+    level = lambda *by: sorted((r[3:] for r in found if r[:3] == by), key=str)
+    assert level(False, False, False) == [(None, None, None, 5, D("33.5"), D("39.5"))]
+    assert level(True, False, False) == sorted([
+        ("PA", None, None, 2, D("12.5"), D("16.5")), ("OH", None, None, 1, D("7.5"), D(18)),
+        ("NY", None, None, 1, D(5), D(3)), (None, None, None, 1, D("8.5"), D(2))], key=str)
+    assert level(False, True, True) == sorted([
+        (None, "Acute", D(4), 1, D("12.5"), D("16.5")), (None, "Acute", D(2), 1, None, None),
+        (None, "Children", D(4), 1, D("7.5"), D(18)), (None, "Acute", None, 1, D(5), D(3)),
+        (None, None, None, 1, D("8.5"), D(2))], key=str)
+    for by in {r[:3] for r in found}:
+        assert sum(r[6] for r in found if r[:3] == by) == 5
+    assert len({r[:3] for r in found}) == 8
+    assert _rows(reports.bed_use_breakdown(weekly, kinds, info, dt.date(2020, 1, 1))) == []
