@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Opens a turn; the role goes in between.
 TURN_START, TURN_MIDDLE, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
+#: What would look like such a marker inside a role or text gets a backslash
+#: before its bar, or one more than it has. Taking one away restores the text.
+MARKER, ESCAPED = r"<(\\*)\|im_", r"<$1\\|im_"
 
 
 def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
@@ -61,21 +64,28 @@ def maximal_conversations(conversations: DataFrame, part_turns: int = 256) -> Da
             .select("conv", F.col("n").alias("n_turns"), "n_copies"))
 
 
-def render_chats(conversations: DataFrame, part_turns: int = 256) -> DataFrame:
+def render_chats(conversations: DataFrame, max_turns: int | None = None) -> DataFrame:
     """Each maximal conversation as training text, turns in order.
 
-    Conversations of more than ``part_turns`` turns come in several rows: the
-    texts of rising ``part`` follow one another. Rows that repeat a turn count
-    once. Turns of equal number follow in the order of role and text. A null
-    turn comes first, a null role is ``unknown`` and a null text empty. A turn
-    without a ``conv_id`` is a conversation of its own.
+    A conversation is one row, unless ``max_turns`` asks for parts of so many
+    turns: the texts of rising ``part`` then follow one another. Rows that repeat
+    a turn count once. Turns of equal number follow in the order of role and
+    text. A null turn comes first, a null role is ``unknown`` and a null text
+    empty. A turn without a ``conv_id`` is a conversation of its own. Markers of
+    turns inside roles and texts are escaped (see ``MARKER``), so that no text
+    can pose as a turn, and line ends in roles become spaces.
     """
-    keep = maximal_conversations(conversations, part_turns)
-    turns = (_turns(conversations, part_turns).join(keep, "conv")
-             .groupBy("conv", "part", "n_turns", "n_copies")
+    keep = maximal_conversations(conversations)
+    turns = _turns(conversations, max_turns or 1)
+    turns = (turns if max_turns else turns.withColumn("part", F.lit(0).cast("long"))).join(keep, "conv")
+    turns = (turns.groupBy("conv", "part", "n_turns", "n_copies")
              .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
+
+    def plain(text: Column) -> Column:
+        return F.regexp_replace(text, MARKER, ESCAPED)
+
     pieces = F.transform("turns", lambda t: F.concat(
-        F.lit(TURN_START), F.coalesce(t.role, F.lit("unknown")), F.lit(TURN_MIDDLE),
-        F.coalesce(t.text, F.lit("")), F.lit(TURN_END)))
+        F.lit(TURN_START), F.translate(plain(F.coalesce(t.role, F.lit("unknown"))), "\n", " "), F.lit(TURN_MIDDLE),
+        plain(F.coalesce(t.text, F.lit(""))), F.lit(TURN_END)))
     return turns.select("conv.conv_id", "part", "n_turns", "n_copies",
                         F.array_join(pieces, "").alias("text"))
