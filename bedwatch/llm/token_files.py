@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -119,6 +120,13 @@ def _decoded_chunk(row: dict) -> np.ndarray:
     return np.concatenate(result)
 
 
+def whole_letters() -> str:
+    """A pattern for letters that are still one letter after normalising and
+    lower-casing. Others end in a mark, which may join the punctuation after it."""
+    apart = (c for c in map(chr, range(0x30000)) if c.isalpha() and len(unicodedata.normalize("NFC", c).lower()) > 1)
+    return rf"[^\PL{''.join(apart)}]"
+
+
 @lru_cache(maxsize=1)
 def tokenizer_words(tokenizer: str) -> WordIds:
     """The word encoder of a tokenizer, given as its JSON text. A worker keeps
@@ -134,16 +142,17 @@ def tokenizer_words(tokenizer: str) -> WordIds:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
-    return WordIds(encode, limit=800_000, cut=rf"(\pL)([{re.escape(marks)}])")
+    return WordIds(encode, limit=800_000, cut=rf"({whole_letters()})([{re.escape(marks)}])")
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Write the token ids of all texts to ``path``, in ascending id order.
 
     The tokenizer must drop white space, and join nothing across it or from a
-    letter to a punctuation mark, so that words can be encoded one by one. ``end_id`` follows each document. A null
-    text is empty; a null id comes first; rows that repeat an id follow one
-    another. An empty table gives files without rows.
+    letter to a punctuation mark, so that words can be encoded one by one.
+    ``end_id`` follows each document. A null text is empty; a null id comes
+    first; rows that repeat an id follow one another. An empty table gives files
+    without rows.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
