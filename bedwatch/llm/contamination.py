@@ -45,7 +45,8 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     one: ``item_id``, ``window`` (words joined by spaces) and ``n_words``."""
     words = F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(1))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return (benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
+    return (benchmark.where(F.col("item_id").isNotNull()).select("item_id", words.alias("words"))
+            .where(F.size("words") > 0)
             .select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("words"))
             .select("item_id", F.array_join("words", " ").alias("window"), F.size("words").alias("n_words")))
 
@@ -140,7 +141,8 @@ def contaminated_versions(docs: DataFrame, benchmark: DataFrame, window: int = 1
 
     Returns for each row of ``docs``: ``doc_id``, ``version`` (a hash of the
     text), ``n_words``, ``n_hit`` (words in passages), ``item_ids`` (items found, sorted as text) and
-    ``contaminated``. A null text has no words, and a null item is skipped.
+    ``contaminated``. A null text has no words, and items without an id or a
+    text are skipped.
     """
     items = staged(benchmark_windows(benchmark, window), "benchmark-windows")
     windows = items.select("window", "n_words").distinct()
