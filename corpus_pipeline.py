@@ -15,9 +15,10 @@ from bedwatch.llm.queries import held_out, tokenizer_file
 from bedwatch.llm.shared import NO_ID, staged
 from bedwatch.sources.tables import read_table
 
-#: Documents go if less of their words than this are in any one language.
-LEAST_SCORE = 0.3
-
+#: Documents go if less of their words than this are in any one language. Texts
+#: in a language that no document teaches, or of random letters, mostly score
+#: 0.34 to 0.43.
+LEAST_SCORE = 0.45
 
 KEY = ["_id", "_version"]
 
