@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bedwatch.llm.shared import staged
@@ -23,9 +24,12 @@ from bedwatch.operators.topk import top_k_per_group
 
 #: Characters that no phrase reaches across, and those between words.
 BREAKS, BLANKS = ".,;:!?\n\x0b\x0c\r", " \t"
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Runs or phrases that a task gathers before it sends their counts.
-HELD = 3_000_000
+HELD = 1_000_000
+#: Bits of a fingerprint that are counted. Two phrases that agree in them can only
+#: be counted in vain.
+COUNTED_BITS = 40
 #: Frequent fingerprints are passed on as a map of 2 ** CELL_BITS bits (8 MB).
 #: The more of it is full, the fewer rare phrases it keeps from being counted.
 CELL_BITS = 26
@@ -87,7 +91,7 @@ def _marked(cells: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 def _cell_map(fingerprints: DataFrame) -> np.ndarray:
     """A bit for each cell that holds one of the fingerprints. The rows that
     come back are words of 64 bits, so their number has a fixed limit."""
-    cell = F.shiftrightunsigned("fingerprint", 64 - CELL_BITS)
+    cell = F.shiftright("fingerprint", COUNTED_BITS - CELL_BITS)
     found = (fingerprints.select(cell.alias("cell"))
              .groupBy(F.shiftright("cell", 6).alias("place"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 as int)))").alias("bits")).toArrow())
@@ -97,7 +101,7 @@ def _cell_map(fingerprints: DataFrame) -> np.ndarray:
 
 
 def _counted(fingerprints: list[np.ndarray]) -> pa.RecordBatch:
-    found, times = np.unique(np.concatenate(fingerprints), return_counts=True)
+    found, times = np.unique(np.concatenate(fingerprints) >> np.uint64(64 - COUNTED_BITS), return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["fingerprint", "times"])
 
 
@@ -147,9 +151,12 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, hash
         if held:
             yield from _added_up(held)
 
-    return (docs.mapInArrow(spell, "lang string, phrase string, n_words int, times long")
-            .groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times"))
-            .where((F.col("times") >= min_count) | (F.col("n_words") == 0)))
+    counts = (docs.mapInArrow(spell, "key string, times long").groupBy("key").agg(F.sum("times").alias("times"))
+              .select(F.substring_index("key", "\n", -1).alias("phrase"), "key", "times"))
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ", -1)))
+    return (counts.where((F.col("times") >= min_count) | (F.col("phrase") == ""))
+            .select(F.expr("left(key, length(key) - length(phrase) - 1)").alias("lang"), "phrase",
+                    n_words.alias("n_words"), "times"))
 
 
 def _groups(fingerprints: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,13 +174,12 @@ def _phrases(runs: Runs, lang: pa.Array, maps: list[np.ndarray]) -> Iterator[pa.
     numbers, lang = runs.word_numbers(), lang.dictionary_encode()
     lang_of = lang.indices.to_numpy()[runs.row]
     totals = np.bincount(lang_of, minlength=len(lang.dictionary))
-    yield _phrase_rows(lang.dictionary, pa.array([""] * len(totals), pa.string()), 0, totals)
+    yield _phrase_rows(lang.dictionary, pa.array([""] * len(totals), pa.string()), totals)
     for size, cells in enumerate(maps, 1):
         found, whole = runs.fingerprints(size)
         at = np.flatnonzero(whole & _marked(cells, found))
         first, times = _groups(found[at], [lang_of[at], *(numbers[at + i] for i in range(size))])
-        yield _phrase_rows(lang.dictionary.take(pa.array(lang_of[at[first]])),
-                           _spelled(runs.words, at[first], size), size, times)
+        yield _phrase_rows(lang.dictionary.take(pa.array(lang_of[at[first]])), _spelled(runs.words, at[first], size), times)
 
 
 def _spelled(words: Words, first: np.ndarray, size: int) -> pa.Array:
@@ -188,15 +194,16 @@ def _spelled(words: Words, first: np.ndarray, size: int) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
 
 
-def _phrase_rows(lang: pa.Array, phrases: pa.Array, size: int, times: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, phrases, pa.array(np.full(len(phrases), size, np.int32)), pa.array(times)],
-                                      ["lang", "phrase", "n_words", "times"])
+def _phrase_rows(lang: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    """Counts by language and phrase in one text, which is less to shuffle. No
+    phrase holds the line end between the two."""
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, phrases, "\n"), pa.array(times)],
+                                      ["key", "times"])
 
 
 def _added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    keys = ["lang", "phrase", "n_words"]
-    table = pa.Table.from_batches(rows).group_by(keys, use_threads=False).aggregate([("times", "sum")])
-    return table.rename_columns([*keys, "times"]).combine_chunks().to_batches()
+    table = pa.Table.from_batches(rows).group_by("key", use_threads=False).aggregate([("times", "sum")])
+    return table.rename_columns(["key", "times"]).combine_chunks().to_batches()
 
 
 def _part(start: Column, length: Column) -> Column:
