@@ -24,9 +24,9 @@ from bedwatch.operators.topk import top_k_per_group
 
 #: Characters that no phrase reaches across, and those between words.
 BREAKS, BLANKS = ".,;:!?\n\x0b\x0c\r", " \t"
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 #: Runs or phrases that a task gathers before it sends their counts.
-HELD = 1_000_000
+HELD = 300_000
 #: Bits of a fingerprint that are counted. Two phrases that agree in them can only
 #: be counted in vain.
 COUNTED_BITS = 40
@@ -117,6 +117,7 @@ def _frequent_map(docs: DataFrame, size: int, maps: list, min_count: int, hash_b
                 if n > HELD:
                     yield _counted(held)
                     held, n = [], 0
+            pa.default_memory_pool().release_unused()  # workers live on and would keep it
         if held:
             yield _counted(held)
 
@@ -148,6 +149,7 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10, hash
                     if held[0].num_rows > HELD / 2:
                         yield from held
                         held = []
+            pa.default_memory_pool().release_unused()
         if held:
             yield from _added_up(held)
 
