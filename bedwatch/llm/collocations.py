@@ -204,8 +204,10 @@ def _phrase_rows(lang: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.Rec
 
 
 def _added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for each key, in order: neighbours then begin alike, which
+    compresses far better in the shuffle."""
     table = pa.Table.from_batches(rows).group_by("key", use_threads=False).aggregate([("times", "sum")])
-    return table.rename_columns(["key", "times"]).combine_chunks().to_batches()
+    return table.rename_columns(["key", "times"]).sort_by("key").combine_chunks().to_batches()
 
 
 def _part(start: Column, length: Column) -> Column:
