@@ -10,6 +10,10 @@ Exactly-once comes from the store, not from the stream: a micro-batch
 replayed after a restart finds its files already committed and skips them,
 and loads those anew whose batch was interrupted. The stream checkpoint only saves re-reading committed files.
 
+A micro-batch takes files up to a total size, not a number of files: every
+load has a fixed cost, and a backlog of many small files must not pay it again
+and again.
+
 Running aggregates ("derived" tables) are written and committed together with
 the batch they come from, and the running result is the sum over committed
 batches. So nothing is counted twice, and nothing is missed.
@@ -20,6 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from bedwatch.plans.store import DerivedFn, HospitalStore
+from bedwatch.schemas import LINE_COLUMNS, QUALITY_FEED_COLUMNS, WEEKLY_FEED_COLUMNS
+
+#: The columns of each feed that a load reads.
+USED_COLUMNS = {"weekly": [*LINE_COLUMNS, *WEEKLY_FEED_COLUMNS],
+                "quality": [*LINE_COLUMNS, "snapshot_date", *QUALITY_FEED_COLUMNS]}
 
 
 class FeedStream:
@@ -32,27 +41,23 @@ class FeedStream:
 
     def __init__(self, spark: SparkSession, store: HospitalStore, feed: str,
                  landing_dir: str, schema, today: Column | None = None,
-                 derived: dict[str, DerivedFn] | None = None, files_per_batch: int = 8):
-        if feed not in ("weekly", "quality"):
+                 derived: dict[str, DerivedFn] | None = None, bytes_per_batch: int = 1 << 30):
+        if feed not in USED_COLUMNS:
             raise ValueError("feed must be 'weekly' or 'quality'")
         self.spark, self.store, self.feed = spark, store, feed
         self.landing_dir, self.schema, self.today = landing_dir, schema, today
         self.derived = derived or {}
-        self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self.store.load_feeds(**{f"{self.feed}_feed": batch}, today=self.today, derived=self.derived)
-        finally:
-            batch.unpersist()
+        self.store.load_feeds(**{f"{self.feed}_feed": batch}, today=self.today, derived=self.derived)
 
     def run(self, checkpoint_dir: str | None = None) -> None:
         """Process every landed file that is not yet loaded, then stop."""
         checkpoint_dir = checkpoint_dir or self.store.path("stream-checkpoints", self.feed)
         stream = (self.spark.readStream.schema(self.schema)
-                  .option("maxFilesPerTrigger", self.files_per_batch)
-                  .parquet(self.landing_dir))
+                  .option("maxBytesPerTrigger", self.bytes_per_batch)
+                  .parquet(self.landing_dir).select(*USED_COLUMNS[self.feed]))
         query = (stream.writeStream.foreachBatch(self._handle)
                  .option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
