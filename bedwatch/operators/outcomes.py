@@ -50,8 +50,9 @@ def file_arrival(feed: DataFrame) -> DataFrame:
 
 def with_load_order(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``load_ord``: file rank and line number packed in one bigint. Lines
-    of files that ``files`` lacks are left out."""
-    ranks = files.select("feed_file", "received_at", "file_rank")
+    of files that ``files`` lacks are left out. There's one row for each file, so
+    these go to every task, and lines are not shuffled by file."""
+    ranks = F.broadcast(files.select("feed_file", "received_at", "file_rank"))
     return lines.join(ranks, ["feed_file", "received_at"]).withColumn(
         "load_ord", F.shiftleft(F.col("file_rank").cast("bigint"), LINE_BITS) + F.col("line_no"))
 

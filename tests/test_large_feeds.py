@@ -66,3 +66,8 @@ def test_a_stream_reads_the_columns_that_a_load_uses(spark, tmp_path):
     path, schema = landed(spark, tmp_path, 1)
     FeedStream(spark, Columns(spark, str(tmp_path / "store")), "weekly", path, schema).run()
     assert sorted(seen) == sorted(["feed_file", "line_no", "received_at", *WEEKLY_FEED_COLUMNS])
+
+
+def test_lines_are_not_shuffled_by_file(spark, no_small_tables):
+    feed = feed_of(spark, [("a.csv", 1, "010001", "2022-09-30", "5")])
+    assert "SortMergeJoin" not in plan_of(with_load_order(feed, file_arrival(feed)))
