@@ -70,7 +70,8 @@ def _reject_columns(feed: str) -> dict[str, Column]:
 def _of_same_dates(stored: DataFrame, lines: DataFrame, date: str) -> DataFrame:
     """The stored rows whose date occurs in ``lines``, so that a load of few
     weeks reads few weeks of the history. Only the dates come back here."""
-    dates = [row[0] for row in lines.select(date).where(F.col(date).isNotNull()).distinct().collect()]
+    # A filter before the aggregate would parse every date once more.
+    dates = [row[0] for row in lines.select(date).distinct().collect() if row[0] is not None]
     return stored.where(F.col(date).isin(dates)) if dates else stored.limit(0)
 
 
