@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from bedwatch.schemas import COVID, ICU_BEDS, ICU_USED
 
@@ -48,22 +48,26 @@ def resend_diff(feed: DataFrame, resends: DataFrame) -> DataFrame:
     new = sent.where(F.col("feed_file").rlike(RESEND))
     names = new.select("feed_file").distinct().select(
         "feed_file", F.regexp_replace("feed_file", RESEND, ".csv").alias("original"))
-    old = (feed.withColumnRenamed("feed_file", "original").join(names, "original")
+    # One row for each re-sent file: lines of other files are never shuffled.
+    old = (feed.withColumnRenamed("feed_file", "original").join(F.broadcast(names), "original")
            .select("feed_file", "line_no", *cells))
+    lines = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
 
-    def numbered(rows: DataFrame, key: Column, name: str) -> DataFrame:
-        rows = rows.withColumn(name, key)
-        return rows.withColumn(f"{name}_no", F.row_number().over(
-            Window.partitionBy("feed_file", name).orderBy("line_no")))
+    lines = lines.withColumn("content", F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256)))
+    equal = Window.partitionBy("feed_file", "content").orderBy("side", "line_no")
+    everywhere = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_side = Window.partitionBy("feed_file", "content", "side").orderBy("line_no")
+    others = F.when(F.col("side") == "old", F.col("n_new")).otherwise(F.col("n") - F.col("n_new"))
+    left = (lines.withColumn("n", F.count(F.lit(1)).over(everywhere))
+            .withColumn("n_new", F.count_if(F.col("side") == "new").over(everywhere))
+            .withColumn("place", F.row_number().over(of_side)).where(F.col("place") > others))
 
-    same = ["feed_file", "content", "content_no"]
-    old, new = (numbered(side, F.sha2(F.to_json(F.struct(*cells)), 256), "content") for side in (old, new))
-    left = {"old": old.join(new.select(*same), same, "left_anti"),
-            "new": new.join(old.select(*same), same, "left_anti")}
     pair = F.to_json(F.struct("hospital_pk", "collection_week"))
-    sides = [numbered(rows, pair, "pair").select("feed_file", "pair", "pair_no", F.struct("line_no", *cells).alias(side))
-             for side, rows in left.items()]
-    both = sides[0].join(sides[1], ["feed_file", "pair", "pair_no"], "full")
+    of_pair = Window.partitionBy("feed_file", "pair", "side").orderBy("line_no")
+    line = F.struct("line_no", *cells)
+    both = (left.withColumn("pair", pair).repartition("feed_file", "pair")
+            .withColumn("pair_no", F.row_number().over(of_pair)).groupBy("feed_file", "pair", "pair_no")
+            .agg(*[F.first(F.when(F.col("side") == side, line), ignorenulls=True).alias(side) for side in ("old", "new")]))
     changed = F.col("old").isNotNull() & F.col("new").isNotNull()
     differing = F.array_compact(F.array(*[
         F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in cells]))
