@@ -12,6 +12,8 @@ be accepted, this needs no loop over files (see ``operators.outcomes``).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from bedwatch.operators.dimension import dimension_rows, upsert_dimension
@@ -30,6 +32,14 @@ def weekly_outcomes(feed: DataFrame, stored_weekly: DataFrame | None) -> DataFra
     return assign_outcomes(lines, WEEKLY_KEYS, stored_weekly)
 
 
+def kept_weekly_outcomes(feed: DataFrame, stored_weekly: DataFrame, columns: Sequence[str],
+                         keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``weekly_outcomes`` with few ``columns`` besides the keys. Judging reads
+    the lines twice; ``keep`` stores them in between, so they are cleaned once."""
+    lines = with_load_order(prepare_weekly_lines(feed), file_arrival(feed))
+    return assign_outcomes(keep(lines.select(*WEEKLY_KEYS, *columns, "row_reason", "load_ord")), WEEKLY_KEYS, stored_weekly)
+
+
 def quality_outcomes(feed: DataFrame, stored_quality: DataFrame | None,
                      today: Column | None = None) -> DataFrame:
     """Every quality line, cleaned and typed, with ``reject_reason``."""

@@ -38,9 +38,9 @@ def estimate_final_totals(outcomes: DataFrame, stored: DataFrame, last: Column,
     stores its result, a row for each week and delay.
     """
     newest = F.coalesce(stored.agg(F.max(WEEK)).scalar(), F.lit("0001-01-01").cast("date"))
-    sums = keep(outcomes.where(F.col("reject_reason").isNull() & (F.col(WEEK) > newest) & (arrival_day() <= last))
+    sums = keep(outcomes.where(F.col("reject_reason").isNull() & (arrival_day() <= last))
                 .groupBy(WEEK, _weeks_between(arrival_day(), F.col(WEEK)).alias("delay"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(COVID).alias("covid")))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(COVID).alias("covid"))).where(F.col(WEEK) > newest)
     weeks = sums.groupBy(WEEK).agg(F.sum("n").alias("lines_so_far"),
                                    F.sum("covid").cast("decimal(38,6)").alias("covid_so_far"))
     weeks = weeks.withColumn("age", _weeks_between(last, F.col(WEEK)))

@@ -95,3 +95,16 @@ def test_resent_lines_cancel_one_to_one(spark, no_small_tables):
     assert rows == {("a-resend.csv", 2, None, "removed", "1"), ("a-resend.csv", 3, 1, "changed", "2"),
                     ("a-resend.csv", 4, None, "removed", "3"), ("a-resend.csv", None, 3, "added", None),
                     ("b-resend.csv", None, 1, "added", "9")}
+
+
+def test_kept_lines_are_cleaned_once(spark, tmp_path):
+    feed = feed_of(spark, [("a.csv", 1, "010001", "2022-09-30", "5"), ("a.csv", 2, "010001", "2022-09-30", "6")])
+    stored = spark.createDataFrame([("x", dt.date(2021, 1, 1))], "hospital_pk string, collection_week date")
+
+    def keep(rows):
+        rows.write.parquet(str(tmp_path / "kept"))
+        return spark.read.parquet(str(tmp_path / "kept"))
+
+    found = loads.kept_weekly_outcomes(feed, stored, ["received_at", COVID], keep)
+    assert "RLIKE" not in plan_of(found)
+    assert {(int(r[COVID]), r.reject_reason) for r in found.collect()} == {(5, None), (6, "duplicate_in_batch")}
