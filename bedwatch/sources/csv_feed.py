@@ -35,7 +35,7 @@ def _with_origin(df: DataFrame, received_at: dt.datetime | None) -> DataFrame:
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
               .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))))
     arrival = F.lit(received_at) if received_at is not None else F.col("file_modification_time")
-    return (df.join(splits, ["file_path", "file_block_start"])
+    return (df.join(F.broadcast(splits), ["file_path", "file_block_start"])
             .withColumn("feed_file", F.element_at(F.split("file_path", "/"), -1))
             .withColumn("line_no", F.col("_row") - F.col("_first") + F.col("_before") + 1)
             .withColumn("received_at", arrival.cast("timestamp")))

@@ -108,3 +108,8 @@ def test_kept_lines_are_cleaned_once(spark, tmp_path):
     found = loads.kept_weekly_outcomes(feed, stored, ["received_at", COVID], keep)
     assert "RLIKE" not in plan_of(found)
     assert {(int(r[COVID]), r.reject_reason) for r in found.collect()} == {(5, None), (6, "duplicate_in_batch")}
+
+
+def test_csv_lines_are_not_shuffled_by_file(spark, tmp_path, no_small_tables):
+    (tmp_path / "a.csv").write_text(",".join(WEEKLY_FEED_COLUMNS) + "\n")
+    assert "SortMergeJoin" not in plan_of(read_weekly_csv(spark, str(tmp_path / "a.csv")))
