@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from bedwatch.functions.cleaning import parse_feed_date, point_parts
-from bedwatch.operators.outcomes import file_arrival, file_of, first_valid_per_key, line_of, with_load_order
+from bedwatch.operators.outcomes import (
+    file_arrival, file_of, first_valid_per_key, line_of, stored_key_set, with_load_order)
 from bedwatch.operators.rows import (
     prepare_quality_lines, prepare_weekly_lines, text_name)
 from bedwatch.schemas import MEASURES, WEEKLY_FEED_COLUMNS
@@ -111,11 +112,6 @@ def file_arrival_order(feed: DataFrame) -> DataFrame:
         F.coalesce(latest_name_before > F.col("feed_file"), F.lit(False)).alias("out_of_order"))
 
 
-def _valid_weekly_lines(feed: DataFrame) -> DataFrame:
-    lines = prepare_weekly_lines(feed)
-    return lines.where(F.col("row_reason").isNull())
-
-
 def first_valid_line_per_key(feed: DataFrame) -> DataFrame:
     """Per weekly key: the first valid line in load order and the number of
     valid lines (stored history ignored)."""
@@ -146,9 +142,15 @@ def duplicate_submissions(feed: DataFrame) -> DataFrame:
 
 
 def stored_key_collisions(feed: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Valid weekly lines whose key is already in the stored history."""
-    keys = weekly.select(*WEEKLY_KEYS).distinct()
-    return (_valid_weekly_lines(feed).join(keys, WEEKLY_KEYS, "left_semi")
+    """Valid weekly lines whose key is already in the stored history.
+
+    One condition after the join tells validity and key together. A filter on
+    the rule result alone, or an inner join, would be pushed below the cleaning
+    projections and repeat their work for every line.
+    """
+    lines = prepare_weekly_lines(feed).select("feed_file", "line_no", *WEEKLY_KEYS, "row_reason")
+    judged = lines.join(stored_key_set(weekly, WEEKLY_KEYS), WEEKLY_KEYS, "left")
+    return (judged.where(F.when(F.col("row_reason").isNull(), F.col("stored")))
             .select("feed_file", "line_no", *WEEKLY_KEYS))
 
 

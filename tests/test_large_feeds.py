@@ -113,3 +113,13 @@ def test_kept_lines_are_cleaned_once(spark, tmp_path):
 def test_csv_lines_are_not_shuffled_by_file(spark, tmp_path, no_small_tables):
     (tmp_path / "a.csv").write_text(",".join(WEEKLY_FEED_COLUMNS) + "\n")
     assert "SortMergeJoin" not in plan_of(read_weekly_csv(spark, str(tmp_path / "a.csv")))
+
+
+def test_collisions_check_rules_once(spark):
+    feed = feed_of(spark, [("a.csv", 1, "1", "2022-09-30", "5"), ("a.csv", 2, "1", "2022-09-30", "-5"),
+                           ("a.csv", 3, "2", "2022-09-30", "5"), ("a.csv", 4, None, "2022-09-30", "5")])
+    stored = spark.createDataFrame([("1", dt.date(2022, 9, 30))] * 2, "hospital_pk string, collection_week date")
+    found = feeds.stored_key_collisions(feed, stored)
+    filters = [line for line in plan_of(found).splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+    assert [r.line_no for r in found.collect()] == [1]
